@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import strip_ws
+from quarry.functions.text import pinned, strip_ws
 
 # Lexemes of a response body, in priority order: double- and single-quoted
 # strings, numbers, brackets and parentheses, words, and any other visible
@@ -248,6 +248,10 @@ def _with_score(c: Column, package_prefix: str) -> Column:
     return F.struct(c["j"].alias("j"), c["all_str"].alias("all_str"), c["strings"].alias("strings"), score.alias("score"))
 
 
+def _stage(d: DataFrame, name: str, expr: Column) -> DataFrame:
+    return d.withColumn(name, pinned(expr))
+
+
 def decode(
     df: DataFrame, body: str = "body", out: str = "decoded", package_prefix: str = DEFAULT_PACKAGE_PREFIX
 ) -> DataFrame:
@@ -260,12 +264,11 @@ def decode(
     payload = F.when(F.col("_t").startswith("//OK"), strip_ws(F.substring("_t", 5, 1 << 30))).otherwise(F.col("_t"))
     d = d.withColumn("_lex", F.regexp_extract_all(payload, F.lit(LEXEME), 0))
     d = d.withColumn("_codes", F.transform("_lex", _code))
-    d = d.withColumn("_st", _structure(F.col("_lex"), F.col("_codes")))
-    d = d.withColumn("_own", _owner_per_lexeme(F.size("_lex"), F.col("_st")))
+    d = _stage(d, "_st", _structure(F.col("_lex"), F.col("_codes")))
+    d = _stage(d, "_own", _owner_per_lexeme(F.size("_lex"), F.col("_st")))
     own = F.col("_own")
     codes = F.col("_codes")
-    d = d.withColumn(
-        "_info",
+    d = _stage(d, "_info",
         F.transform(
             "_lex",
             lambda x, j: F.struct(
@@ -279,14 +282,11 @@ def decode(
     )
     root = F.col("_st.root")
     info = F.col("_info")
-    d = d.withColumn(
-        "_items", F.filter(info, lambda e: (_is_scalar(e) & (e["o"] == root)) | (_opens_list(e) & (e["po"] == root)))
+    d = d.withColumn("_items", F.filter(info, lambda e: (_is_scalar(e) & (e["o"] == root)) | (_opens_list(e) & (e["po"] == root)))
     )
-    d = d.withColumn(
-        "_bad", F.col("_st.err") | F.exists(info, lambda e: (e["c"] == "x") | (_is_scalar(e) & (e["o"] == -2)))
+    d = d.withColumn("_bad", F.col("_st.err") | F.exists(info, lambda e: (e["c"] == "x") | (_is_scalar(e) & (e["o"] == -2)))
     )
-    d = d.withColumn(
-        "_cands",
+    d = d.withColumn("_cands",
         F.transform(
             F.filter("_items", lambda e: e["c"] == "["),
             lambda e: F.struct(
@@ -302,8 +302,7 @@ def decode(
         "_cands",
         lambda c: c["all_str"] & ((c["score"] >= 2) | ((F.size(c["strings"]) >= 5) & (c["score"] >= 1))),
     )
-    d = d.withColumn(
-        "_best",
+    d = d.withColumn("_best",
         F.aggregate(
             qualified,
             F.struct(F.lit(-1).alias("j"), F.lit(-1).alias("score"), F.array().cast("array<string>").alias("strings")),
@@ -321,7 +320,8 @@ def decode(
     tail = F.when(tat > 0, F.slice(items, tat + 1, n_items)).otherwise(F.filter(items, lambda e: F.lit(False)))
     is_ex = F.col("_t").startswith("//EX")
     ok = ~is_ex & ~F.col("_bad")
-    d = d.withColumn(
+    d = _stage(
+        d,
         out,
         F.struct(
             F.when(is_ex, F.lit("exception")).when(F.col("_bad"), F.lit("malformed")).alias("error"),

@@ -47,3 +47,16 @@ def extract_or_empty(col: Column, pattern: str, group: int = 1) -> Column:
 
 def null_if_blank(col: Column) -> Column:
     return F.when(strip_ws(col) == "", F.lit(None)).otherwise(col)
+
+
+def pinned(col: Column) -> Column:
+    """``col`` computed once per row, never copied into a later expression.
+
+    Catalyst inlines a projected column that is referenced only once into
+    the expression that uses it.  When that use sits inside the lambda of a
+    higher-order function (``transform``, ``filter``, ``exists``), the whole
+    array expression is then re-evaluated for every element, turning a
+    linear per-row step into a quadratic one.  A non-deterministic guard that
+    is always true keeps the projection where it is.
+    """
+    return F.when(F.rand(0) >= 0, col)

@@ -14,19 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import gwt
-from quarry.functions.classify import DISPLAY_NAME_RE, classify, is_circuit
-from quarry.functions.text import strip_ws
+from quarry.functions.classify import DISPLAY_NAME_RE, classify, classify_by, is_circuit
+from quarry.functions.rpc import DETAIL_METHOD, LIST_METHOD
+from quarry.functions.text import pinned, strip_ws
 
 LOOK_BACK = 5
 
 
-def decoded_responses(captures: DataFrame, package_prefix: str = gwt.DEFAULT_PACKAGE_PREFIX) -> DataFrame:
-    """(batch, stem, payload, error, tokens, table, tail) per captured response."""
-    d = gwt.decode(captures.select("batch", "stem", "payload", "body"), "body", "_d", package_prefix)
+def decoded_responses(
+    captures: DataFrame, package_prefix: str = gwt.DEFAULT_PACKAGE_PREFIX, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(batch, stem, payload, error, tokens, table, tail) per captured response,
+    plus the ``keep`` columns of ``captures``."""
+    d = gwt.decode(captures.select("batch", "stem", "payload", "body", *keep), "body", "_d", package_prefix)
     return d.select(
         "batch",
         "stem",
         "payload",
+        *keep,
         F.col("_d.error").alias("error"),
         F.col("_d.tokens").alias("tokens"),
         F.col("_d.table").alias("table"),
@@ -34,6 +39,11 @@ def decoded_responses(captures: DataFrame, package_prefix: str = gwt.DEFAULT_PAC
     )
 
 
+def profile_of(method: Column) -> Column:
+    """Classification profile of a response by its request method."""
+    return F.when(method == DETAIL_METHOD, F.lit("detail")).when(method == LIST_METHOD, F.lit("list")).otherwise(F.lit("parts"))
+
+
 def token_rows(responses: DataFrame) -> DataFrame:
     """The token table: one row per stream token."""
     return (
@@ -60,26 +70,45 @@ def ref_of(t: Column, table: Column) -> Column:
     )
 
 
-def with_classes(responses: DataFrame, profile: str) -> DataFrame:
+def _classify(s: Column, profile: str | Column) -> Column:
+    return classify(s, profile) if isinstance(profile, str) else classify_by(s, profile)
+
+
+def with_classes(responses: DataFrame, profile: str | Column) -> DataFrame:
     """Add ``classes`` (per table entry) and ``resolved`` tokens carrying
-    ``ref`` and its class ``cls``."""
-    d = responses.withColumn("classes", F.transform("table", lambda s: classify(s, profile)))
-    table, classes = F.col("table"), F.col("classes")
-    return d.withColumn(
-        "resolved",
-        F.transform(
-            "tokens",
-            lambda t: F.struct(
-                t["pos"].alias("pos"),
-                t["kind"].alias("kind"),
-                t["i"].alias("i"),
-                t["d"].alias("d"),
-                t["s"].alias("s"),
-                ref_of(t, table).alias("ref"),
-                F.when(ref_of(t, table).isNotNull(), F.get(classes, (t["i"] - 1).cast("int"))).alias("cls"),
-            ),
+    ``ref``, its class ``cls`` and whether it names a part (``nm``) or is a
+    circuit string (``cs``).  Every table entry is tested once; tokens look
+    their entry up by index."""
+    d = responses.withColumn("classes", pinned(F.transform("table", lambda s: _classify(s, profile))))
+    d = d.withColumn(
+        "flags",
+        pinned(
+            F.transform(
+                "table",
+                lambda s: F.struct(
+                    strip_ws(s).rlike(DISPLAY_NAME_RE).alias("nm"), is_circuit(s).alias("cs")
+                ),
+            )
         ),
     )
+    table, classes, flags = F.col("table"), F.col("classes"), F.col("flags")
+
+    def resolve(t: Column) -> Column:
+        ref = ref_of(t, table)
+        k = (t["i"] - 1).cast("int")
+        return F.struct(
+            t["pos"].alias("pos"),
+            t["kind"].alias("kind"),
+            t["i"].alias("i"),
+            t["d"].alias("d"),
+            t["s"].alias("s"),
+            ref.alias("ref"),
+            F.when(ref.isNotNull(), F.get(classes, k)).alias("cls"),
+            F.coalesce(F.when(ref.isNotNull(), F.get(flags, k)["nm"]), F.lit(False)).alias("nm"),
+            F.coalesce(F.when(ref.isNotNull(), F.get(flags, k)["cs"]), F.lit(False)).alias("cs"),
+        )
+
+    return d.withColumn("resolved", pinned(F.transform("tokens", resolve))).drop("flags")
 
 
 def resolve_token_rows(responses: DataFrame) -> DataFrame:
@@ -100,59 +129,88 @@ def resolve_token_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def classify_dictionary_rows(responses: DataFrame, profile: str) -> DataFrame:
-    d = with_classes(responses, profile)
+def classify_dictionary_rows(responses: DataFrame, profile: str | Column) -> DataFrame:
+    d = with_classes(responses, profile).withColumn("profile", F.lit(profile) if isinstance(profile, str) else profile)
     return d.select(
-        "batch", "stem", F.posexplode_outer(F.arrays_zip("table", "classes")).alias("k", "e")
+        "batch", "stem", "profile", F.posexplode_outer(F.arrays_zip("table", "classes")).alias("k", "e")
     ).where(F.col("k").isNotNull()).select(
         "batch",
         "stem",
         (F.col("k") + 1).cast("int").alias("idx"),
         F.col("e.table").alias("value"),
         F.col("e.classes").alias("class"),
-        F.lit(profile).alias("profile"),
+        "profile",
     )
 
 
 # ------------------------------------------------------------------ anchors
 
 
-def name_anchors(resolved: Column) -> Column:
-    """First reference per distinct display-name text: array<struct<pos, name>>.
+def _first_hits(d: DataFrame, flag: str, key: str, out: str) -> DataFrame:
+    """Add ``out``: the first resolved token per distinct ``key`` among tokens
+    whose ``flag`` is set, in stream order, as array<struct<pos, key, name>>.
 
-    The key is the untrimmed table text; ``name`` is the trimmed text.
+    Hits are sorted by (key, position) so that the first of each key is the
+    one whose predecessor has another key: O(n log n) per response.
     """
-    hits = F.filter(resolved, lambda t: t["ref"].isNotNull() & strip_ws(t["ref"]).rlike(DISPLAY_NAME_RE))
-    refs = F.transform(hits, lambda t: t["ref"])
-    firsts = F.array_distinct(refs)
-    return F.transform(
-        firsts,
-        lambda r: F.struct(
-            F.get(hits, F.array_position(refs, r) - 1)["pos"].alias("pos"),
-            r.alias("key"),
-            strip_ws(r).alias("name"),
+    d = d.withColumn("_hits", pinned(F.filter("resolved", lambda t: t[flag])))
+    d = d.withColumn(
+        "_by_key",
+        pinned(
+            F.array_sort(
+                F.transform("_hits", lambda t, k: F.struct(t[key].cast("string").alias("key"), k.alias("k")))
+            )
         ),
     )
-
-
-def circuit_anchors(resolved: Column, table: Column) -> Column:
-    """First reference per circuit-string table index: array<struct<pos, key, name>>."""
-    hits = F.filter(resolved, lambda t: t["ref"].isNotNull() & is_circuit(t["ref"]))
-    idx = F.transform(hits, lambda t: t["i"])
-    firsts = F.array_distinct(idx)
-    return F.transform(
-        firsts,
-        lambda k: F.struct(
-            F.get(hits, F.array_position(idx, k) - 1)["pos"].alias("pos"),
-            k.cast("string").alias("key"),
-            F.get(table, (k - 1).cast("int")).alias("name"),
+    by_key, hits = F.col("_by_key"), F.col("_hits")
+    d = d.withColumn(
+        "_firsts",
+        pinned(
+            F.array_sort(
+                F.filter(
+                    F.transform(
+                        by_key,
+                        lambda x, i: F.when(
+                            (i == 0) | (F.get(by_key, i - 1)["key"] != x["key"]), x["k"]
+                        ),
+                    ),
+                    lambda k: k.isNotNull(),
+                )
+            )
         ),
     )
+    d = d.withColumn(
+        out,
+        pinned(
+            F.transform(
+                "_firsts",
+                lambda k: F.struct(
+                    F.get(hits, k)["pos"].alias("pos"),
+                    F.get(hits, k)[key].cast("string").alias("key"),
+                    strip_ws(F.get(hits, k)["ref"]).alias("name"),
+                ),
+            )
+        ),
+    )
+    return d.drop("_hits", "_by_key", "_firsts")
+
+
+def with_name_anchors(d: DataFrame, out: str = "anchors") -> DataFrame:
+    """First reference per response to each display name, keyed by the
+    untrimmed table text; ``name`` is the trimmed text."""
+    return _first_hits(d, "nm", "ref", out)
+
+
+def with_circuit_anchors(d: DataFrame, out: str = "anchors") -> DataFrame:
+    """First reference per response to each circuit string, keyed by its
+    table index; ``name`` is the trimmed circuit text."""
+    return _first_hits(d, "cs", "i", out)
 
 
 def segments(resolved: Column, anchors: Column, look_back: int = 0) -> Column:
     """One segment per anchor: tokens from ``max(0, pos - look_back)`` up to the
-    next anchor (exclusive) or the end of the stream."""
+    next anchor (exclusive) or the end of the stream.  Both arguments must be
+    pinned columns, since they are read inside the lambda."""
     n = F.size(resolved)
 
     def seg(a: Column, k: Column) -> Column:
@@ -187,6 +245,7 @@ def decode_report(responses: DataFrame) -> DataFrame:
     """Per response: table and stream lengths, anchors, first tail items and
     warnings; rejected responses carry their error and null counts."""
     d = with_classes(responses, "parts")
+    d = with_circuit_anchors(with_name_anchors(d, "_names"), "_circuits")
     ok = F.col("error").isNull()
     d = d.select(
         "batch",
@@ -195,8 +254,8 @@ def decode_report(responses: DataFrame) -> DataFrame:
         "error",
         F.size("table").alias("string_table_len"),
         F.size("tokens").alias("primitive_len"),
-        F.size(name_anchors(F.col("resolved"))).alias("display_name_count"),
-        F.size(circuit_anchors(F.col("resolved"), F.col("table"))).alias("circuit_anchor_count"),
+        F.size("_names").alias("display_name_count"),
+        F.size("_circuits").alias("circuit_anchor_count"),
         F.transform(
             F.slice("tail", 1, 5),
             lambda t: F.coalesce(t["s"], t["i"].cast("string"), t["d"].cast("string"), t["kind"]),

@@ -73,8 +73,7 @@ def purchase_quantity(tokens: Column) -> Column:
 
 def part_segments(responses: DataFrame) -> DataFrame:
     """One row per display-name anchor: (batch, stem, seq, pos, key, name, tokens)."""
-    d = D.with_classes(responses, "parts")
-    d = d.withColumn("anchors", D.name_anchors(F.col("resolved")))
+    d = D.with_name_anchors(D.with_classes(responses, "parts"))
     segs = D.segments(F.col("resolved"), F.col("anchors"))
     return D.exploded_segments(d.withColumn("segs", segs), F.col("segs"), ["batch", "stem"])
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "quarry.output.dir"
 
@@ -38,6 +38,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:
@@ -77,3 +78,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = os.path.join(checkpoint_dir(spark), "quarry-output")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Decoding responses is CPU-bound per row.  A scan of a few large files
+    can yield fewer splits than cores; only then are rows dealt round-robin
+    (a shuffle of an input that is small by definition).  A scan that is
+    already split finely is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
