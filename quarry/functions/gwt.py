@@ -262,7 +262,7 @@ def decode(
     """
     d = df.withColumn("_t", strip_ws(F.coalesce(F.col(body), F.lit(""))))
     payload = F.when(F.col("_t").startswith("//OK"), strip_ws(F.substring("_t", 5, 1 << 30))).otherwise(F.col("_t"))
-    d = d.withColumn("_lex", F.regexp_extract_all(payload, F.lit(LEXEME), 0))
+    d = _stage(d, "_lex", F.regexp_extract_all(payload, F.lit(LEXEME), 0))
     d = d.withColumn("_codes", F.transform("_lex", _code))
     d = _stage(d, "_st", _structure(F.col("_lex"), F.col("_codes")))
     d = _stage(d, "_own", _owner_per_lexeme(F.size("_lex"), F.col("_st")))

@@ -188,6 +188,7 @@ def _first_hits(d: DataFrame, flag: str, key: str, out: str) -> DataFrame:
                     F.get(hits, k)["pos"].alias("pos"),
                     F.get(hits, k)[key].cast("string").alias("key"),
                     strip_ws(F.get(hits, k)["ref"]).alias("name"),
+                    F.get(hits, k)["ref"].alias("raw"),
                 ),
             )
         ),
@@ -221,6 +222,7 @@ def segments(resolved: Column, anchors: Column, look_back: int = 0) -> Column:
             a["pos"].alias("pos"),
             a["key"].alias("key"),
             a["name"].alias("name"),
+            a["raw"].alias("raw"),
             F.slice(resolved, start + 1, F.greatest(end - start, F.lit(0))).alias("tokens"),
         )
 

@@ -112,13 +112,18 @@ def parts_from_segments(segs: DataFrame) -> DataFrame:
     )
 
 
-def extract_parts(captures: DataFrame, catalog: DataFrame, package_prefix: str | None = None) -> DataFrame:
-    """The whole parts job: decode, anchor, segment, extract and attach the
-    category path of each response's catalog entry."""
-    kwargs = {"package_prefix": package_prefix} if package_prefix else {}
-    responses = D.decoded_responses(captures, **kwargs)
+def parts_from_responses(responses: DataFrame, captures: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Parts of decoded responses with the category path of each response's
+    catalog entry."""
     parts = parts_from_segments(part_segments(responses))
     paths = C.attach_catalog(captures, catalog).select("batch", "stem", "category_path")
     return parts.join(paths, ["batch", "stem"], "left").select(
         "batch", "stem", "seq", "anchor_pos", *PART_COLUMNS
     )
+
+
+def extract_parts(captures: DataFrame, catalog: DataFrame, package_prefix: str | None = None) -> DataFrame:
+    """The whole parts job: decode, anchor, segment, extract and attach the
+    category path of each response's catalog entry."""
+    kwargs = {"package_prefix": package_prefix} if package_prefix else {}
+    return parts_from_responses(D.decoded_responses(captures, **kwargs), captures, catalog)

@@ -16,7 +16,7 @@ from quarry.functions import rpc
 from quarry.operators import audit as A
 from quarry.operators import decode as D
 from quarry.operators import parts as P
-from quarry.session import spread, work_dir
+from quarry.session import materialize, spread, work_dir
 from quarry.sources import records as R
 from quarry.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def _responses(spark: SparkSession, base: str, method: str | None = None) -> Dat
     caps = _captures(spark, base)
     if method:
         caps = caps.where(rpc.payload_method(F.col("payload")) == method)
-    return D.decoded_responses(caps)
+    return materialize(D.decoded_responses(caps), "decoded")
 
 
 # ------------------------------------------------------------ decode steps
@@ -64,7 +64,7 @@ def decode_responses(spark: SparkSession, base: str) -> DataFrame:
     items = F.when(
         F.col("error").isNull(), F.concat(tagged("tokens", "token"), table, tagged("tail", "tail"))
     ).otherwise(F.array(F.lit(None).cast(item_t)))
-    return r.select("batch", "stem", "error", F.explode(items).alias("x")).select(
+    return r.select("batch", "stem", "error", F.explode_outer(items).alias("x")).select(
         "batch", "stem", "error", "x.part", "x.pos", "x.kind", "x.i", "x.d", "x.s"
     )
 
@@ -77,7 +77,7 @@ def decode_report(spark: SparkSession, base: str) -> DataFrame:
 
 def _with_method(spark: SparkSession, base: str) -> DataFrame:
     caps = _captures(spark, base).withColumn("method", rpc.payload_method(F.col("payload")))
-    return D.decoded_responses(caps, keep=("method",))
+    return materialize(D.decoded_responses(caps, keep=("method",)), "decoded")
 
 
 def classify_dictionary(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +154,7 @@ def extract_parts(spark: SparkSession, base: str) -> DataFrame:
     """One part row per display-name anchor of every parts response, with
     identity, prices, quantity, vendors, images, location, creator and the
     category path of the response's catalog entry."""
-    return P.extract_parts(_captures(spark, base), _catalog(spark, base))
+    return P.parts_from_responses(_responses(spark, base), read_table(spark, base, "captures"), _catalog(spark, base))
 
 
 def pattern_gap(spark: SparkSession, base: str) -> DataFrame:

@@ -41,6 +41,10 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if master and master.startswith("local"):
+        # Plans of the decode jobs carry large expression trees; the default
+        # 1g heap of a local driver is too small to optimise several of them.
+        conf["spark.driver.memory"] = "6g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -92,3 +96,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Decoded responses feed several steps built from higher-order functions;
+    a written table is a hard boundary, so no later step re-evaluates the
+    decode inside its lambdas, and a lost executor re-reads the table
+    instead of decoding again.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
