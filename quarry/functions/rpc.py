@@ -64,15 +64,12 @@ def decode_long(token: Column) -> Column:
 
 def encode_long(value: Column) -> Column:
     """Encoded text of a non-negative long (0 is 'A'), without leading zero digits."""
-    chars = F.transform(
-        F.sequence(F.lit(10), F.lit(0), F.lit(-1)),
-        lambda p: F.substring(
-            F.lit(LONG_ALPHABET),
-            (F.shiftright(value.cast("bigint"), p * 6).bitwiseAND(F.lit(63)) + 1).cast("int"),
-            1,
-        ),
-    )
-    return F.regexp_replace(F.array_join(chars, ""), "^A+(?=.)", "")
+    v = value.cast("bigint")
+    digits = [
+        F.substr(F.lit(LONG_ALPHABET), (F.shiftright(v, 6 * p).bitwiseAND(F.lit(63)) + 1).cast("int"), F.lit(1))
+        for p in range(10, -1, -1)
+    ]
+    return F.regexp_replace(F.concat(*digits), "^A+(?=.)", "")
 
 
 def detail_payload(base_url: Column, permutation: Column, service: Column, encoded_id: Column) -> Column:

@@ -32,14 +32,25 @@ def _emitted(spark: SparkSession, sink: str, batch_id: int, cols: list[str]) ->
     return prior.where(F.col("batch_id") < batch_id).select(*cols)
 
 
-def stream_bills(spark: SparkSession, pages_path: str, sink: str, checkpoint: str, trigger_once: bool = True) -> DataFrame:
+def _file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None) -> DataFrame:
+    """A Parquet file stream over ``folder``, one file per micro-batch,
+    optionally only the files matching ``glob``."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(folder)
+
+
+def stream_bills(
+    spark: SparkSession, pages_folder: str, sink: str, checkpoint: str, glob: str | None = None, trigger_once: bool = True
+) -> DataFrame:
     """Parse bill page snapshots as they arrive and append each bill once.
 
     Per micro-batch: extract bills, keep the first sighting per (type,
     bill_id) by round then block, drop keys an earlier batch emitted, and
     write the rest.  Returns the bill table after the stream has drained.
     """
-    pages = spark.readStream.schema(SCHEMAS["bill_pages"]).option("maxFilesPerTrigger", 1).parquet(pages_path)
+    pages = _file_stream(spark, pages_folder, SCHEMAS["bill_pages"], glob)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first = B.first_sighting(B.extract_bills(batch))
@@ -54,7 +65,7 @@ def stream_bills(spark: SparkSession, pages_path: str, sink: str, checkpoint: st
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def stream_captures(spark: SparkSession, traffic_path: str, sink: str, checkpoint: str, catalog: DataFrame | None = None) -> DataFrame:
+def stream_captures(spark: SparkSession, traffic_folder: str, sink: str, checkpoint: str, glob: str | None = None) -> DataFrame:
     """Add arriving browser traffic to the capture catalog and the parts table.
 
     Per micro-batch: keep successful RPC calls of wanted methods, drop
@@ -63,7 +74,7 @@ def stream_captures(spark: SparkSession, traffic_path: str, sink: str, checkpoin
     the new responses and append their parts to ``sink/parts``.  Returns
     the catalog after the stream has drained.
     """
-    traffic = spark.readStream.schema(SCHEMAS["traffic"]).option("maxFilesPerTrigger", 1).parquet(traffic_path)
+    traffic = _file_stream(spark, traffic_folder, SCHEMAS["traffic"], glob)
     cat_sink, parts_sink = f"{sink}/catalog", f"{sink}/parts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import tempfile
 
 from quarry.operators import bills as B
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import read_table
 from quarry.streaming import feeds
 
 
 def test_stream_bills_restart(spark, small_dir):
     out = tempfile.mkdtemp(prefix="quarry-stream-test-")
-    src = table_path(small_dir, "bill_pages")
-    first = feeds.stream_bills(spark, src, f"{out}/bills", f"{out}/ckpt")
-    again = feeds.stream_bills(spark, src, f"{out}/bills", f"{out}/ckpt")
+    glob = "bill_pages.parquet"
+    first = feeds.stream_bills(spark, small_dir, f"{out}/bills", f"{out}/ckpt", glob=glob)
+    again = feeds.stream_bills(spark, small_dir, f"{out}/bills", f"{out}/ckpt", glob=glob)
     want = B.first_sighting(B.extract_bills(read_table(spark, small_dir, "bill_pages")))
     cols = want.columns
     rows = sorted(map(tuple, want.select(*cols).collect()))
