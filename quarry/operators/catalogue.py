@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import WS, clean_lines, collapse_ws, first_nonblank_line, strip_ws
+from quarry.functions.text import WS, clean_lines, collapse_ws, first_nonblank_line, pinned, strip_ws
 
 PARENT_RE = rf"(?iU)\d+{WS}+categor"
 LEAF_RE = rf"(?iU)\d+{WS}+(?:specification|parts?)"
@@ -278,7 +278,9 @@ def extract_cards(cards: DataFrame) -> DataFrame:
     Line fallbacks only fill fields the class map left empty; the price
     fallback runs only while the last purchase price is missing.
     """
-    lines = clean_lines(F.col("text"))
+    # Lines are read inside many lambdas below; pinned, they are split once per card.
+    cards = cards.withColumn("_lines", pinned(clean_lines(F.col("text"))))
+    lines = F.col("_lines")
     by = F.col("by_class")
 
     def cls(field: str) -> Column:
