@@ -56,7 +56,9 @@ def pinned(col: Column) -> Column:
     the expression that uses it.  When that use sits inside the lambda of a
     higher-order function (``transform``, ``filter``, ``exists``), the whole
     array expression is then re-evaluated for every element, turning a
-    linear per-row step into a quadratic one.  A non-deterministic guard that
-    is always true keeps the projection where it is.
+    linear per-row step into a quadratic one.  A guard on the partition id,
+    which is always true but not deterministic (and, unlike a comparison
+    with ``rand``, not folded away by the optimizer), keeps the projection
+    where it is.
     """
-    return F.when(F.rand(0) >= 0, col)
+    return F.when(F.spark_partition_id() >= 0, col)
