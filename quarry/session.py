@@ -97,16 +97,3 @@ def spread(df: DataFrame) -> DataFrame:
         return df.repartition(cores)
     return df
 
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared work folder and read it back.
-
-    Decoded responses feed several steps built from higher-order functions;
-    a written table is a hard boundary, so no later step re-evaluates the
-    decode inside its lambdas, and a lost executor re-reads the table
-    instead of decoding again.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
