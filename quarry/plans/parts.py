@@ -181,8 +181,11 @@ def _tiered(parts: DataFrame) -> DataFrame:
 
 def coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Categories of the collection batches parsed below 70% of their
-    advertised part count, with a gap of at least five parts."""
-    return A.coverage_gaps(_catalog(spark, base), extract_parts(spark, base))
+    advertised part count, with a gap of at least five parts.  Gap-fill
+    batches are filtered out before decoding, at the scan."""
+    caps = read_table(spark, base, "captures").where(~A.is_gap_batch(F.col("batch")))
+    parts = P.parts_from_responses(D.decoded_responses(spread(caps)), caps, _catalog(spark, base))
+    return A.coverage_gaps(_catalog(spark, base), parts)
 
 
 def gap_report(spark: SparkSession, base: str, n: int | None = A.REPORT_ROWS) -> DataFrame:
