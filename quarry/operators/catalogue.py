@@ -40,23 +40,36 @@ def profile_tiles(tiles: DataFrame) -> DataFrame:
     )
 
 
-def folder_paths(tiles: DataFrame, top: str = TOP_CLASS, child: str = CHILD_CLASS) -> DataFrame:
+def folder_paths(tiles: DataFrame, top: str = TOP_CLASS, child: str = CHILD_CLASS, width: int = 1 << 12) -> DataFrame:
     """Two-level folder path per tile: the last top-level label carried forward.
 
-    The carry-forward is a running window per UI run in screen order; a run
-    is one walk over the rendered tree.
+    A run is one walk over the rendered tree, and one run may hold most of
+    the tiles, so the carry-forward is not a window over whole runs.  Tiles
+    are cut into blocks of ``width`` positions: a running window inside each
+    block (at most ``width`` rows, as positions are unique per run), plus the
+    last top-level label of earlier blocks from a small per-block table.
+    Before the first top-level tile, the first tile of the run stands in.
     """
     classes = F.split(strip_ws(F.col("css_class")), rf"(?U){WS}+")
     is_top = F.array_contains(classes, top) & ~F.array_contains(classes, child)
-    order = Window.partitionBy("run").orderBy("pos")
-    running = order.rowsBetween(Window.unboundedPreceding, -1)
-    t = tiles.select("run", "pos", "label", is_top.alias("is_top"))
+    t = tiles.select("run", "pos", "label", is_top.alias("is_top"), F.floor(F.col("pos") / width).alias("_blk"))
+    top_label = F.when(F.col("is_top"), F.col("label"))
+    blocks = t.groupBy("run", "_blk").agg(F.max_by(top_label, F.when(F.col("is_top"), F.col("pos"))).alias("_last_top"))
+    earlier = Window.partitionBy("run").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("run", "_blk", F.last("_last_top", ignorenulls=True).over(earlier).alias("_prev_top"))
+    firsts = t.groupBy("run").agg(F.min_by("label", "pos").alias("_first_label"), F.min("pos").alias("_first_pos"))
+    inside = Window.partitionBy("run", "_blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     anchor = F.coalesce(
-        F.last(F.when(F.col("is_top"), F.col("label")), ignorenulls=True).over(running),
-        F.first("label").over(running),
+        F.last(top_label, ignorenulls=True).over(inside),
+        F.col("_prev_top"),
+        F.when(F.col("pos") > F.col("_first_pos"), F.col("_first_label")),
     )
     path = F.when(F.col("is_top") | F.isnull(anchor), F.array("label")).otherwise(F.array(anchor, F.col("label")))
-    return t.select("run", "pos", F.array_join(path, PATH_SEP).alias("folder_path"))
+    return (
+        t.join(blocks, ["run", "_blk"], "left")
+        .join(firsts, "run", "left")
+        .select("run", "pos", F.array_join(path, PATH_SEP).alias("folder_path"))
+    )
 
 
 def leaf_labels(tiles: DataFrame) -> DataFrame:
