@@ -385,3 +385,56 @@ FROM m LEFT JOIN now_ n ON n.type = m.type AND n.bill_id = m.bill_id
 
 MERGE_BILL_MANIFEST_SQL = _manifest_sql(RECOVER_JOURNAL_SQL)
 BILL_MANIFEST_JOB_SQL = _manifest_sql(BILL_SCRAPE_JOB_SQL)
+
+# Verdict per distinct attempt.  The first 20 bytes of bad content are shown
+# as a Python bytes literal: printable ASCII as is, backslash, the quote and
+# tab, newline, carriage return escaped, anything else as \xNN; the literal
+# is quoted with ' unless the bytes hold ' and no ".
+VALIDATE_BLOBS_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT type, bill_id, attempt, status, content FROM pdf_attempts
+), h AS (
+  SELECT *, left(hex(content), 40) AS h20, left(hex(content), 1000) AS h500 FROM a
+), b AS (
+  SELECT *,
+    list_transform(range(0, len(h20) // 2),
+      lambda i: (instr('0123456789ABCDEF', substr(h20, 2 * i + 1, 1)) - 1) * 16
+           + instr('0123456789ABCDEF', substr(h20, 2 * i + 2, 1)) - 1) AS b20,
+    list_transform(range(0, len(h500) // 2),
+      lambda i: (instr('0123456789ABCDEF', substr(h500, 2 * i + 1, 1)) - 1) * 16
+           + instr('0123456789ABCDEF', substr(h500, 2 * i + 2, 1)) - 1) AS b500
+  FROM h
+), l AS (
+  SELECT *,
+    ' ' || array_to_string(list_transform(b500, lambda x: format('{:02x}', CASE WHEN x BETWEEN 65 AND 90 THEN x + 32 ELSE x END)), ' ') || ' ' AS low,
+    CASE WHEN list_contains(b20, 39) AND NOT list_contains(b20, 34) THEN '"' ELSE '''' END AS q
+  FROM b
+), lit AS (
+  SELECT *, 'b' || q || array_to_string(list_transform(b20, lambda x:
+      CASE WHEN x = 92 THEN '\\'
+           WHEN x = ascii(q) THEN '\' || q
+           WHEN x = 9 THEN '\t' WHEN x = 10 THEN '\n' WHEN x = 13 THEN '\r'
+           WHEN x BETWEEN 32 AND 126 THEN chr(CAST(x AS INTEGER))
+           ELSE '\x' || format('{:02x}', x) END), '') || q AS shown
+  FROM l
+)
+SELECT type, bill_id, attempt,
+  CASE WHEN status <> 200 THEN 'HTTP ' || CAST(status AS VARCHAR)
+       WHEN content IS NULL OR octet_length(content) = 0 THEN 'Empty response'
+       WHEN NOT starts_with(hex(content), '255044462D') THEN
+         CASE WHEN contains(low, ' 3c 68 74 6d 6c ') OR contains(low, ' 3c 21 64 6f 63 74 79 70 65 ')
+              THEN 'HTML error page returned instead of PDF'
+              ELSE 'Bad magic bytes: ' || shown END
+       WHEN octet_length(content) < 100 THEN 'Suspiciously small PDF (' || CAST(octet_length(content) AS VARCHAR) || ' bytes)'
+       ELSE '' END AS reason
+FROM lit
+"""
+
+VALIDATE_BLOBS_SQL = rf"""
+SELECT type, bill_id, attempt, reason = '' AS ok, reason FROM ({VALIDATE_BLOBS_SQL})
+"""
+
+BILL_REASON_COUNTS_SQL = rf"""
+SELECT type, reason, count(DISTINCT (bill_id, attempt)) AS attempts, count(DISTINCT bill_id) AS bills
+FROM ({VALIDATE_BLOBS_SQL}) GROUP BY ALL
+"""
