@@ -183,10 +183,11 @@ def reconcile_counts(parsed: DataFrame, bundles: DataFrame) -> DataFrame:
     it declares, with their three differences.
 
     ``parsed`` has one row per extracted record with ``file``; ``bundles``
-    one row per bundle with ``file``, ``total`` and ``records``.
+    one row per bundle with ``file``, its declared ``total`` and the number
+    of records it ``held``.  Bundles of a file are summed.
     """
     p = parsed.groupBy("file").agg(F.count(F.lit(1)).alias("parsed"))
-    b = bundles.select("file", F.col("total").alias("declared"), F.size("parts").alias("held"))
+    b = bundles.groupBy("file").agg(F.sum("total").alias("declared"), F.sum("held").alias("held"))
     return p.join(b, "file", "full_outer").select(
         "file",
         F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),

@@ -254,11 +254,10 @@ def reconcile_counts(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "parts-reconcile")
     parts_catalogue_job(spark, base, out)
     held = R.scan_bundles(spark, [f"{out}/bundles"])
-    bundles = (
-        spark.read.text(f"{out}/bundles")
-        .select(F.col("_metadata.file_path").alias("file"), F.from_json("value", "struct<total:bigint,parts:array<string>>").alias("b"))
-        .groupBy("file")
-        .agg(F.sum("b.total").alias("total"), F.flatten(F.collect_list(F.transform("b.parts", lambda p: F.lit(1)))).alias("parts"))
+    bundles = spark.read.text(f"{out}/bundles").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.get_json_object("value", "$.total").cast("bigint").alias("total"),
+        F.json_array_length(F.get_json_object("value", "$.parts")).cast("bigint").alias("held"),
     )
     return A.reconcile_counts(held.select(F.col("source_file").alias("file")), bundles)
 
