@@ -243,40 +243,52 @@ def numbers(tokens: Column) -> Column:
     )
 
 
-def decode_report(responses: DataFrame) -> DataFrame:
-    """Per response: table and stream lengths, anchors, first tail items and
-    warnings; rejected responses carry their error and null counts."""
-    d = with_classes(responses, "parts")
+def decode_report(responses: DataFrame, method: Column | None = None) -> DataFrame:
+    """Per response: table and stream lengths, anchor counts, first tail
+    items and warnings; rejected responses carry their error and null counts.
+
+    With ``method`` (the request method per row), detail responses are
+    judged by their circuit anchors ('no_circuit_info_anchors_found', and
+    'used_string_table_fallback_for_parts' when bare circuit strings stand
+    in) and all others by their display names ('no_display_names_found').
+    Without it, a response warns only when it has neither kind of anchor.
+    """
+    d = responses.withColumn("_detail", (method == DETAIL_METHOD) if method is not None else F.lit(None).cast("boolean"))
+    d = with_classes(d, "parts")
     d = with_circuit_anchors(with_name_anchors(d, "_names"), "_circuits")
     ok = F.col("error").isNull()
     d = d.select(
         "batch",
         "stem",
+        "_detail",
         ok.alias("ok"),
         "error",
         F.size("table").alias("string_table_len"),
         F.size("tokens").alias("primitive_len"),
         F.size("_names").alias("display_name_count"),
         F.size("_circuits").alias("circuit_anchor_count"),
+        F.exists("table", is_circuit).alias("_bare_circuits"),
         F.transform(
             F.slice("tail", 1, 5),
             lambda t: F.coalesce(t["s"], t["i"].cast("string"), t["d"].cast("string"), t["kind"]),
         ).alias("tail_preview"),
     )
     counts = ["string_table_len", "primitive_len", "display_name_count", "circuit_anchor_count"]
-    d = d.select(
-        "batch", "stem", "ok", "error", *[F.when(F.col("ok"), F.col(c)).alias(c) for c in counts], "tail_preview"
+    no_names = F.col("display_name_count") == 0
+    no_circuits = F.col("circuit_anchor_count") == 0
+    detail = F.col("_detail")
+    warnings = F.array(
+        F.when(detail.isNull() & no_names & no_circuits, F.lit("no_anchors_found")),
+        F.when(detail & no_circuits, F.lit("no_circuit_info_anchors_found")),
+        F.when(detail & no_circuits & F.col("_bare_circuits"), F.lit("used_string_table_fallback_for_parts")),
+        F.when(~detail & no_names, F.lit("no_display_names_found")),
     )
-    return d.withColumn(
-        "warnings",
-        F.filter(
-            F.array(
-                F.when(
-                    F.col("ok") & (F.col("display_name_count") == 0) & (F.col("circuit_anchor_count") == 0),
-                    F.lit("no_anchors_found"),
-                ),
-                F.when(F.col("ok") & (F.col("string_table_len") == 0), F.lit("no_string_table")),
-            ),
-            lambda w: w.isNotNull(),
-        ),
+    return d.select(
+        "batch",
+        "stem",
+        "ok",
+        "error",
+        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in counts],
+        "tail_preview",
+        F.when(F.col("ok"), F.filter(warnings, lambda w: w.isNotNull())).otherwise(F.array().cast("array<string>")).alias("warnings"),
     )

@@ -73,7 +73,7 @@ def decode_responses(spark: SparkSession, base: str) -> DataFrame:
 def decode_report(spark: SparkSession, base: str) -> DataFrame:
     """Per response: table and stream lengths, anchor counts, first tail
     items and warnings; undecodable responses with their error."""
-    return D.decode_report(_responses(spark, base))
+    return D.decode_report(_with_method(spark, base), F.col("method"))
 
 
 def _with_method(spark: SparkSession, base: str) -> DataFrame:
