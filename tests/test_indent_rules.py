@@ -45,3 +45,17 @@ def test_tier4_largest_only_and_empty(spark):
     assert (r.amount, r.gst_amount, r.total_amount, r.tax_tier) == (None, None, 3000.0, 4)
     r = _tax(spark, [])
     assert (r.amount, r.gst_amount, r.total_amount, r.tax_tier) == (None, None, None, None)
+
+
+def test_detail_worklist_skips_captured_ids(spark):
+    listed = spark.createDataFrame([(6505,), (1,), (6505,), (64,)], "indent_id bigint")
+    catalog = spark.createDataFrame(
+        [("getIndentDetails", "B"), ("getIndentList", "Blp"), ("getIndentDetails", None)],
+        "method string, indent_id string",
+    )
+    # Made-up request header strings for the test.
+    headers = spark.createDataFrame([("https://erp.test/app/", "PERM", "svc.IndentService")], "base_url string, permutation string, service string")
+    rows = I.detail_worklist(listed, catalog, headers).orderBy("ord").collect()
+    assert [(r.ord, r.listed_id, r.indent_id, r.dump) for r in rows] == [(0, 64, "BA", "detail_64"), (1, 6505, "Blp", "detail_6505")]
+    assert rows[1].payload.startswith("7|0|6|https://erp.test/app/|PERM|svc.IndentService|getIndentDetails|")
+    assert rows[1].payload.endswith("|Blp|")
