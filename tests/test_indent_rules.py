@@ -59,3 +59,18 @@ def test_detail_worklist_skips_captured_ids(spark):
     assert [(r.ord, r.listed_id, r.indent_id, r.dump) for r in rows] == [(0, 64, "BA", "detail_64"), (1, 6505, "Blp", "detail_6505")]
     assert rows[1].payload.startswith("7|0|6|https://erp.test/app/|PERM|svc.IndentService|getIndentDetails|")
     assert rows[1].payload.endswith("|Blp|")
+
+
+def test_list_ids_join_two_words_after_long_marker(spark):
+    from quarry.operators import decode as D
+
+    # Made-up list response: table entry 3 is the long type marker.
+    body = (
+        '//OK[3,0,6505,7,3,1,5,3,0,6505,3,0,-1,3,3,9,0,'
+        '["java.util.ArrayList/1","https://x.test/a","java.lang.Long/4227064769","J-A-B-Ind-1-2024-1"],0,7]'
+    )
+    caps = spark.createDataFrame([("b", "s", None, body)], "batch string, stem string, payload string, body string")
+    ids = I.with_list_ids(D.decoded_responses(caps)).first().indent_ids
+    # 6505 once; (1 << 32) | 5; the low word -1 read unsigned; (3 << 32) | 9
+    # and (9 << 32) | 0 are above the largest indent id and are dropped.
+    assert ids == [6505, (1 << 32) | 5, 4294967295]
