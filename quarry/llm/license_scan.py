@@ -36,6 +36,7 @@ def scan_licenses(
     document, lines first), ``license``, ``dice`` and ``notice`` (the passage as
     written). The nearest template counts; of equally near ones, the first.
 
+    A line that is near enough by itself is also reported within its paragraph.
     Documents without a notice have no row, nor have null and empty texts.
     Repeated rows give repeated notices.
     """

@@ -126,7 +126,7 @@ def test_permuted_digits_are_a_permutation(spark):
 
 def test_license_notices(spark, odd_documents):
     mit = dict(license_scan.TEMPLATES[::-1])["MIT"]
-    wrapped = mit.replace(" License", "\nLicense")
+    wrapped = mit.replace("under ", "under\n")
     docs = documents(spark, [f"a b c\n{mit}\nd", "Licensed under CC BY-NC 4.0.", f"x\n\n{wrapped}\n\ny", "no licence"])
     found = license_scan.scan_licenses(docs).select("doc_id", "license", "dice").orderBy("doc_id").collect()
     assert [tuple(r) for r in found] == [(0, "MIT", 1.0), (1, "CC-BY-NC-4.0", 1.0), (2, "MIT", 1.0)]
