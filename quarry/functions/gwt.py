@@ -43,9 +43,8 @@ LEXEME = (
 INT_LEXEME = r"^[+-]?(?:\d+|0[xX][0-9a-fA-F]+)$"
 FLOAT_LEXEME = r"^[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|Infinity|NaN)$"
 
-# Package prefix of the application's own classes; with "java." it marks
-# type-signature cells of a string table.
-DEFAULT_PACKAGE_PREFIX = "com.l3"
+# Type-signature cells of a string table: a dotted class name and a checksum.
+TYPE_SIGNATURE = r"(?:[A-Za-z_$][\w$]*\.)+[\w$]+;?/"
 LONG_CELL = 80
 
 TOKEN_TYPE = "struct<pos:int,kind:string,i:bigint,d:double,s:string>"
@@ -104,7 +103,8 @@ def _structure(lex: Column, codes: Column) -> Column:
     where ``owners[k]`` is the list that owns the lexemes after event ``k``
     (-2 outside any list).  A list is identified by the lexeme index of its
     opening bracket; concat argument lists and bare concat arguments belong to
-    the list being extended.
+    the list being extended.  A later argument that holds only strings is the
+    string table and stays a list of its own.
     """
     events = F.filter(
         F.transform(codes, lambda c, i: F.struct(i.alias("i"), c.alias("c"))),
@@ -129,12 +129,16 @@ def _structure(lex: Column, codes: Column) -> Column:
         depth = F.size(stack)
         top = F.get(stack, depth - 1)
         i, c = e["i"], e["c"]
+        rest = F.slice(codes, i + 2, F.size(codes))
+        is_table = (F.get(codes, i - 1) != "(") & (F.get(rest, 0) == "s") & F.forall(
+            F.slice(rest, 1, F.greatest(F.array_position(rest, "]") - 1, F.lit(0)).cast("int")), lambda x: x == "s"
+        )
         popped = F.slice(stack, 1, F.greatest(depth - 1, F.lit(0)))
         new_stack = (
             F.when(
                 c == "[",
                 F.array_append(
-                    stack, F.when(top["k"] == "C", frame("A", top["id"])).otherwise(frame("L", i))
+                    stack, F.when((top["k"] == "C") & ~is_table, frame("A", top["id"])).otherwise(frame("L", i))
                 ),
             )
             .when(c == "(", F.array_append(stack, frame("C", lc)))
@@ -194,11 +198,11 @@ def _owner_per_lexeme(n: Column, st: Column) -> Column:
     ).otherwise(F.array_repeat(F.lit(-2), n))
 
 
-def _cell_score(s: Column, package_prefix: str) -> Column:
+def _cell_score(s: Column, type_signature: str) -> Column:
     hit = (
         s.startswith("http://")
         | s.startswith("https://")
-        | (s.contains("/") & (s.contains("java.") | s.contains(package_prefix)))
+        | s.rlike(type_signature)
         | (F.length(s) > LONG_CELL)
     )
     return F.when(hit, 1).otherwise(0)
@@ -235,15 +239,15 @@ def _opens_list(e: Column) -> Column:
     return (e["c"] == "[") & (e["o"] == e["j"])
 
 
-def _scored_candidate(c: Column, package_prefix: str) -> Column:
+def _scored_candidate(c: Column, type_signature: str) -> Column:
     strings = F.transform(c["cells"], lambda x: decode_string_literal(x["x"]))
     all_str = ~c["nested"] & (F.size(c["cells"]) >= 2) & F.forall(c["cells"], lambda x: x["c"] == "s")
     return F.struct(c["j"].alias("j"), all_str.alias("all_str"), strings.alias("strings"))
 
 
-def _with_score(c: Column, package_prefix: str) -> Column:
+def _with_score(c: Column, type_signature: str) -> Column:
     score = F.aggregate(
-        F.transform(c["strings"], lambda s: _cell_score(s, package_prefix)), F.lit(0), lambda a, b: a + b
+        F.transform(c["strings"], lambda s: _cell_score(s, type_signature)), F.lit(0), lambda a, b: a + b
     )
     return F.struct(c["j"].alias("j"), c["all_str"].alias("all_str"), c["strings"].alias("strings"), score.alias("score"))
 
@@ -253,7 +257,7 @@ def _stage(d: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def decode(
-    df: DataFrame, body: str = "body", out: str = "decoded", package_prefix: str = DEFAULT_PACKAGE_PREFIX
+    df: DataFrame, body: str = "body", out: str = "decoded", type_signature: str = TYPE_SIGNATURE
 ) -> DataFrame:
     """Add column ``out``: struct(error, tokens, table, tail) decoded from ``body``.
 
@@ -296,8 +300,8 @@ def decode(
             ),
         ),
     )
-    d = d.withColumn("_cands", F.transform("_cands", lambda c: _scored_candidate(c, package_prefix)))
-    d = d.withColumn("_cands", F.transform("_cands", lambda c: _with_score(c, package_prefix)))
+    d = d.withColumn("_cands", F.transform("_cands", lambda c: _scored_candidate(c, type_signature)))
+    d = d.withColumn("_cands", F.transform("_cands", lambda c: _with_score(c, type_signature)))
     qualified = F.filter(
         "_cands",
         lambda c: c["all_str"] & ((c["score"] >= 2) | ((F.size(c["strings"]) >= 5) & (c["score"] >= 1))),

@@ -10,6 +10,8 @@ per record.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from quarry.operators.catalogue import profile_tiles
 
 COVERAGE_THRESHOLD = 0.70
 MIN_GAP = 5
-REPORT_ROWS = 30
 
 # Extraction tiers of the merge, highest priority first.
 TIER_FINAL, TIER_BATCH, TIER_GAP = 0, 1, 2
@@ -105,21 +106,22 @@ def coverage_gaps(
     )
 
 
-def gap_report(gaps: DataFrame, n: int | None = REPORT_ROWS) -> DataFrame:
-    """Largest gaps first (ties by first catalog appearance), capped at
-    ``n`` rows, each carrying the totals over all gaps."""
+def gap_report(gaps: DataFrame, n: int | None = None) -> DataFrame:
+    """Largest gaps first (ties by first catalog appearance), each carrying
+    the totals over all gaps; only the first ``n`` if given."""
     totals = gaps.agg(
         F.count(F.lit(1)).alias("categories"),
         F.coalesce(F.sum("expected"), F.lit(0)).cast("bigint").alias("total_expected"),
         F.coalesce(F.sum("parsed"), F.lit(0)).cast("bigint").alias("total_parsed"),
         F.coalesce(F.sum("gap"), F.lit(0)).cast("bigint").alias("total_gap"),
     )
-    ordered = gaps.orderBy(F.desc("gap"), "first_batch", "first_ord", "category")
-    top = ordered.limit(n) if n else ordered
-    w = Window.orderBy(F.desc("gap"), "first_batch", "first_ord", "category")
-    # The window runs over at most n rows (after the limit), or over the gap
-    # list itself, which holds one row per category.
-    return top.withColumn("rank", F.row_number().over(w)).crossJoin(F.broadcast(totals)).select(
+    # Only the distinct gap sizes are counted up in one task.
+    larger = Window.orderBy(F.desc("gap")).rowsBetween(Window.unboundedPreceding, -1)
+    before = gaps.groupBy("gap").count().select("gap", F.coalesce(F.sum("count").over(larger), F.lit(0)).alias("before"))
+    equal = Window.partitionBy("gap").orderBy("first_batch", "first_ord", "category")
+    ranked = gaps.join(before, "gap").withColumn("rank", (F.row_number().over(equal) + F.col("before")).cast("int"))
+    top = ranked.where(F.col("rank") <= n) if n else ranked
+    return top.crossJoin(F.broadcast(totals)).orderBy("rank").select(
         "rank", "category", "expected", "parsed", "gap", "coverage",
         "categories", "total_expected", "total_parsed", "total_gap",
     )
@@ -199,13 +201,12 @@ def reconcile_counts(parsed: DataFrame, bundles: DataFrame) -> DataFrame:
     )
 
 
-def pattern_gap(dictionary: DataFrame, parts: DataFrame, sample: int = 20) -> DataFrame:
+def pattern_gap(dictionary: DataFrame, parts: DataFrame) -> DataFrame:
     """What a looser display-name pattern would recover.
 
     Over every string-table entry (trimmed): strict and broad matches, broad
     minus strict, strict names missing from the extracted parts, and broad
-    but not strict names missing from them.  One row per set with its size
-    and its first ``sample`` members in sorted order.
+    but not strict names missing from them.  One row per set and name.
     """
     names = dictionary.select(strip_ws(F.col("value")).alias("name")).distinct()
     strict = names.where(F.col("name").rlike(DISPLAY_NAME_RE))
@@ -219,12 +220,4 @@ def pattern_gap(dictionary: DataFrame, parts: DataFrame, sample: int = 20) -> Da
         "strict_not_extracted": strict.join(extracted, "name", "left_anti"),
         "broad_not_strict_not_extracted": loose.join(extracted, "name", "left_anti"),
     }
-    out = None
-    for label, df in sets.items():
-        # Each set is sized with a partial count; only the sample is sorted,
-        # by a top-k that keeps ``sample`` rows per task.
-        size = df.agg(F.lit(label).alias("set"), F.count(F.lit(1)).alias("names"))
-        first = df.orderBy("name").limit(sample).agg(F.sort_array(F.collect_list("name")).alias("sample"))
-        row = size.crossJoin(first)
-        out = row if out is None else out.unionByName(row)
-    return out
+    return reduce(DataFrame.union, [df.select(F.lit(label).alias("set"), "name") for label, df in sets.items()])

@@ -22,11 +22,11 @@ LOOK_BACK = 5
 
 
 def decoded_responses(
-    captures: DataFrame, package_prefix: str = gwt.DEFAULT_PACKAGE_PREFIX, keep: tuple[str, ...] = ()
+    captures: DataFrame, type_signature: str = gwt.TYPE_SIGNATURE, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """(batch, stem, payload, error, tokens, table, tail) per captured response,
     plus the ``keep`` columns of ``captures``."""
-    d = gwt.decode(captures.select("batch", "stem", "payload", "body", *keep), "body", "_d", package_prefix)
+    d = gwt.decode(captures.select("batch", "stem", "payload", "body", *keep), "body", "_d", type_signature)
     return d.select(
         "batch",
         "stem",

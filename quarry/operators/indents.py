@@ -243,10 +243,10 @@ def detail_captures(captures: DataFrame, catalog: DataFrame) -> DataFrame:
     return captures.join(routed, ["batch", "stem"], "left_semi")
 
 
-def extract_indent_lines(captures: DataFrame, catalog: DataFrame, package_prefix: str | None = None) -> DataFrame:
+def extract_indent_lines(captures: DataFrame, catalog: DataFrame, type_signature: str | None = None) -> DataFrame:
     """The whole indent job: route, decode, segment, extract, reconcile tax,
     fall back to bare circuit strings, and attach each line's indent id."""
-    kwargs = {"package_prefix": package_prefix} if package_prefix else {}
+    kwargs = {"type_signature": type_signature} if type_signature else {}
     responses = D.decoded_responses(detail_captures(captures, catalog), **kwargs)
     return lines_from_responses(responses, captures, catalog)
 
@@ -339,8 +339,8 @@ def detail_worklist(listed: DataFrame, catalog: DataFrame, headers: DataFrame) -
     ).select(F.col("indent_id").alias("encoded")).distinct()
     todo = ids.join(have, "encoded", "left_anti")
     ranked = bucketed_rank(todo, [], "indent_id", "ord")
-    # ``headers`` is a single row, so the join is a broadcast of one row.
-    return ranked.crossJoin(F.broadcast(headers.limit(1))).select(
+    # ``headers`` is a single row at most; without one the request text is null.
+    return ranked.join(F.broadcast(headers.limit(1)), F.lit(True), "left").select(
         (F.col("ord") - 1).cast("bigint").alias("ord"),
         F.col("indent_id").alias("listed_id"),
         F.concat(F.lit("detail_"), F.col("indent_id").cast("string")).alias("dump"),

@@ -122,8 +122,8 @@ def parts_from_responses(responses: DataFrame, captures: DataFrame, catalog: Dat
     )
 
 
-def extract_parts(captures: DataFrame, catalog: DataFrame, package_prefix: str | None = None) -> DataFrame:
+def extract_parts(captures: DataFrame, catalog: DataFrame, type_signature: str | None = None) -> DataFrame:
     """The whole parts job: decode, anchor, segment, extract and attach the
     category path of each response's catalog entry."""
-    kwargs = {"package_prefix": package_prefix} if package_prefix else {}
+    kwargs = {"type_signature": type_signature} if type_signature else {}
     return parts_from_responses(D.decoded_responses(captures, **kwargs), captures, catalog)

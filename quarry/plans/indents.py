@@ -16,13 +16,13 @@ from quarry.functions import rpc
 from quarry.operators import captures as C
 from quarry.operators import decode as D
 from quarry.operators import indents as I
-from quarry.session import spread, work_dir
+from quarry.session import work_dir
 from quarry.sources import records as R
 from quarry.sources.tables import read_table
 
 
 def _captures(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "captures"))
+    return read_table(spark, base, "captures")
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -34,11 +34,11 @@ def _catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _detail_responses(spark: SparkSession, base: str) -> DataFrame:
-    return D.decoded_responses(spread(I.detail_captures(_raw(spark, base), _catalog(spark, base))))
+    return D.decoded_responses(I.detail_captures(_raw(spark, base), _catalog(spark, base)))
 
 
 def _list_responses(spark: SparkSession, base: str) -> DataFrame:
-    return D.decoded_responses(spread(I.list_captures(_raw(spark, base), _catalog(spark, base))))
+    return D.decoded_responses(I.list_captures(_raw(spark, base), _catalog(spark, base)))
 
 
 def circuit_lines(spark: SparkSession, base: str) -> DataFrame:

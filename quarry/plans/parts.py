@@ -17,7 +17,7 @@ from quarry.operators import audit as A
 from quarry.operators import catalogue as K
 from quarry.operators import decode as D
 from quarry.operators import parts as P
-from quarry.session import spread, work_dir
+from quarry.session import work_dir
 from quarry.sources import records as R
 from quarry.sources.tables import read_table
 
@@ -25,7 +25,7 @@ PROFILE_OF_METHOD = {rpc.PARTS_METHOD: "parts", rpc.DETAIL_METHOD: "detail", rpc
 
 
 def _captures(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "captures"))
+    return read_table(spark, base, "captures")
 
 
 def _catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -185,11 +185,11 @@ def coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     advertised part count, with a gap of at least five parts.  Gap-fill
     batches are filtered out before decoding, at the scan."""
     caps = read_table(spark, base, "captures").where(~A.is_gap_batch(F.col("batch")))
-    parts = P.parts_from_responses(D.decoded_responses(spread(caps)), caps, _catalog(spark, base))
+    parts = P.parts_from_responses(D.decoded_responses(caps), caps, _catalog(spark, base))
     return A.coverage_gaps(_catalog(spark, base), parts)
 
 
-def gap_report(spark: SparkSession, base: str, n: int | None = A.REPORT_ROWS) -> DataFrame:
+def gap_report(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Largest coverage gaps first, with totals over all gaps."""
     return A.gap_report(coverage_gaps(spark, base), n)
 
@@ -231,11 +231,11 @@ def parts_catalogue_job(spark: SparkSession, base: str, out: str | None = None)
 
 
 def scan_bundles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Parts read back from the documents and bundles the catalogue job
-    writes, one row per record with its source file and position."""
+    """Parts read back from the bundles the catalogue job writes, one row
+    per record with its source file and position."""
     out = out or work_dir(spark, "parts-bundles")
     parts_catalogue_job(spark, base, out)
-    return R.scan_bundles(spark, [f"{out}/documents", f"{out}/bundles"])
+    return R.scan_bundles(spark, [f"{out}/bundles"])
 
 
 def union_bundles(spark: SparkSession, base: str) -> DataFrame:
@@ -295,7 +295,7 @@ def parts_table_load(spark: SparkSession, base: str, target: str | None = None,
     surrogate import ids, load time, source file and leftover keys."""
     out = work_dir(spark, "parts-load")
     merged = parts_gap_fill_job(spark, base, f"{out}/gap-fill")
-    records = R.scan_bundles(spark, [f"{out}/gap-fill/merged_bundle"], exclude_merged=False)
+    records = R.scan_bundles(spark, [f"{out}/gap-fill/merged_bundle"])
     typed = R.conform_records(records)
     return R.load_table(spark, typed, target or f"{out}/table", mode)
 

@@ -71,19 +71,16 @@ def write_records(df: DataFrame, path: str, layout: str = "lines", doc_keys: tup
     out.write.mode("overwrite").text(path)
 
 
-def scan_bundles(spark: SparkSession, paths: list[str], exclude_merged: bool = True) -> DataFrame:
+def scan_bundles(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Records of every bundle or document under ``paths``, one row each:
     (source_file, doc, seq, record) with ``record`` the raw JSON object.
 
     A document without a ``parts`` array is rejected whole; array items
-    that are not objects are skipped.  Merged bundles (file names holding
-    'merged') are left out unless asked for, so records are not read twice.
+    that are not objects are skipped.  The caller names the bundles, so that none is read twice.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value")
     )
-    if exclude_merged:
-        raw = raw.where(~F.col("source_file").contains("merged"))
     doc = raw.select(
         "source_file",
         F.xxhash64("value").alias("doc"),

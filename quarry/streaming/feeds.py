@@ -32,17 +32,22 @@ def _emitted(spark: SparkSession, sink: str, batch_id: int, cols: list[str]) ->
     return prior.where(F.col("batch_id") < batch_id).select(*cols)
 
 
-def _file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None) -> DataFrame:
-    """A Parquet file stream over ``folder``, one file per micro-batch,
-    optionally only the files matching ``glob``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+def _file_stream(
+    spark: SparkSession, folder: str, schema: str, glob: str | None, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file stream over ``folder``, optionally only the files
+    matching ``glob`` and at most ``files_per_batch`` of them at a time."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
 
 
 def stream_bills(
-    spark: SparkSession, pages_folder: str, sink: str, checkpoint: str, glob: str | None = None, trigger_once: bool = True
+    spark: SparkSession, pages_folder: str, sink: str, checkpoint: str, glob: str | None = None, trigger_once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Parse bill page snapshots as they arrive and append each bill once.
 
@@ -50,7 +55,7 @@ def stream_bills(
     bill_id) by round then block, drop keys an earlier batch emitted, and
     write the rest.  Returns the bill table after the stream has drained.
     """
-    pages = _file_stream(spark, pages_folder, SCHEMAS["bill_pages"], glob)
+    pages = _file_stream(spark, pages_folder, SCHEMAS["bill_pages"], glob, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first = B.first_sighting(B.extract_bills(batch))
@@ -65,7 +70,10 @@ def stream_bills(
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def stream_captures(spark: SparkSession, traffic_folder: str, sink: str, checkpoint: str, glob: str | None = None) -> DataFrame:
+def stream_captures(
+    spark: SparkSession, traffic_folder: str, sink: str, checkpoint: str, glob: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Add arriving browser traffic to the capture catalog and the parts table.
 
     Per micro-batch: keep successful RPC calls of wanted methods, drop
@@ -74,7 +82,7 @@ def stream_captures(spark: SparkSession, traffic_folder: str, sink: str, checkpo
     the new responses and append their parts to ``sink/parts``.  Returns
     the catalog after the stream has drained.
     """
-    traffic = _file_stream(spark, traffic_folder, SCHEMAS["traffic"], glob)
+    traffic = _file_stream(spark, traffic_folder, SCHEMAS["traffic"], glob, files_per_batch)
     cat_sink, parts_sink = f"{sink}/catalog", f"{sink}/parts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -17,6 +17,8 @@ CHUNKED = (
     '"Yugarhar Enterprises","Puducherry"],0,7])'
 )
 
+TABLE_APART = CHUNKED.replace('6,[', '6],[').replace("0,7])", "0,7)")
+
 
 def _decoded(spark, bodies):
     rows = [("b", f"s{i}", None, body) for i, body in enumerate(bodies)]
@@ -32,6 +34,12 @@ def test_chunked_body_decodes_like_whole(spark):
     assert len(r["s0"].table) == 6
 
 
+def test_string_table_may_be_an_argument_of_its_own(spark):
+    whole, apart = _decoded(spark, [WHOLE, TABLE_APART]).orderBy("stem").collect()
+    assert apart.error is None
+    assert (apart.tokens, apart.table) == (whole.tokens, whole.table)
+
+
 def test_errors_are_flagged(spark):
     r = {row.stem: row.error for row in _decoded(spark, ["//EX[1,2]", "//OK[1,2", ""]).collect()}
     assert r["s0"] == "exception"
