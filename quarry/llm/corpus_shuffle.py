@@ -56,7 +56,8 @@ def shuffle_into_shards(
         .select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
     position = F.col("start") + F.col("at")
-    return shuffled.join(starts, "bucket").select(
+    # One small row per bucket of text, so the texts need not be shuffled again.
+    return shuffled.join(F.broadcast(starts), "bucket").select(
         "doc_id",
         "text",
         F.pmod(position, F.lit(shards)).cast("int").alias("shard"),
