@@ -10,19 +10,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 512
+WORD_END = r"([\pL\pN])([!-/:-@\[-`{-~])"  # a letter or digit, then ASCII punctuation
+SPECIAL = "<|"  # how special tokens begin
 
 
 class WordTokens:
     """Token ids of texts, looked up word by word.
 
-    The tokenizer never joins characters across a space, tab or line break, so
-    the ids of a text are those of its words in turn. Each word is encoded once
-    and kept until ``CACHED_WORDS`` words are known.
+    Made for vocabularies that lower-case texts and never join characters
+    across white space, or a letter or digit with the punctuation after it. The
+    ids of a text are then those of its parts in turn. Each part is encoded
+    once and kept until ``CACHED_WORDS`` of them are known.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -44,19 +48,26 @@ class WordTokens:
             self.ids = np.concatenate([self.ids, np.empty(ends[-1], np.uint32)])
         self.ids[begin : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] - begin)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_END, r"\1 \2")
+        # Special tokens are found by their exact spelling, so texts that may hold one stay as written.
+        parted = pc.if_else(pc.match_substring(texts, SPECIAL), texts, parted)
+        for space in "\n\t\r":
+            parted = pc.replace_substring(parted, space, " ")
+        split = pc.split_pattern(parted, " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         if len(self.place) > CACHED_WORDS:
             self._forget()
-        new = set().union(*split) - self.place.keys()
+        new = [w for w in words if w not in self.place]
         if new:
-            self._learn(list(new))
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64)
+            self._learn(new)
+        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         begins, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)]
-        return np.split(ids, ends[np.cumsum([len(x) for x in split])])[:-1]
+        return np.split(ids, ends[np.cumsum(pc.list_value_length(split).to_numpy())])[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +97,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
-                for row, found in enumerate(tokens.encode([t or "" for t in part["text"].to_pylist()])):
+                for row, found in enumerate(tokens.encode(part["text"].fill_null(""))):
                     found = np.append(found, np.uint32(end_id)).astype("<u4")
                     for piece, start in enumerate(range(0, len(found), capacity)):
                         own = found[start : start + capacity]

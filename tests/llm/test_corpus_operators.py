@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,8 +192,9 @@ def test_token_table_equals_the_tokenizer(odd_documents):
     with open(queries.default_tokenizer(), encoding="utf-8") as file:
         table = tokens.WordTokens(file.read())
     texts = ["", "  a b\tc\r\nd ", "I'll<|endoftext|> x\u0301 É\x1cq ΑΣ, 12ab３\x85k", "don't " * 3, "The cat. THE CAT!"]
+    texts += ["<|ENDOFTEXT|> a<|endoftext|>b", "('S 'twas we'Re, o'clock=\u0338 9'll é.É,x", "K\u0307.I\u0307!\x0b-\xa0a_b"]
     direct = table.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [x.tolist() for x in table.encode(texts)] == [x.ids for x in direct]
+    assert [x.tolist() for x in table.encode(pa.array(texts))] == [x.ids for x in direct]
 
 
 def test_packing_places_every_token_once(spark, odd_documents):
