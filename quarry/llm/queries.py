@@ -102,8 +102,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from training."""
     documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = documents.join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scores = score_toxicity(documents, fit_toxicity(labelled.where(~held_out)))
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    scores = score_toxicity(documents, model)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )

@@ -50,17 +50,33 @@ def _vectors(rows: DataFrame, features: tuple[int, ...]) -> DataFrame:
     return hashing.transform(rows.withColumn("kept", kept)).drop("terms", "kept")
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: int = 3) -> ToxicityModel:
-    """Fit a model on ``text`` and ``toxic`` (0 or 1) of about ``rows`` rows at most.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed: int = 3) -> ToxicityModel:
+    """Fit a model on the labelled documents, or on about ``rows`` of them if there are more.
 
-    Rows without a label are left out, and text and label are all the model
-    sees. Where nothing can be learnt (one label only, or no word that goes
+    Reads ``doc_id`` and ``text`` of the documents, ``doc_id`` and ``toxic`` (0
+    or 1) of the labels; text and label are all the model sees. An id that is
+    labelled both ways counts as toxic, and one with several texts gives one of
+    them. Where nothing can be learnt (one label only, or no word that goes
     with it), the share of toxic rows becomes the score of every text.
+
+    The sample is drawn from the ids, so only its own texts are shuffled.
     """
-    known = labelled.where("toxic in (0, 1)")
+    known = materialise(
+        labels.where("toxic in (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("double").alias("toxic"))
+        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi"),
+        "toxicity-labels",
+    )
     share = min(1.0, rows / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    # The drawn ids are bounded by ``rows``, however many labels there are.
     sample = materialise(
-        known.sample(share, seed=seed).select(F.col("toxic").cast("double"), hashed_terms(F.col("text")).alias("terms")),
+        documents.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .select("toxic", hashed_terms(F.col("text")).alias("terms")),
         "toxicity-sample",
     )
     count, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()

@@ -257,12 +257,20 @@ def test_toxicity_learns_held_out_rows(spark, odd_documents):
         words = prose(i, 40) + ([["grolk", "snarv"][i % 2]] if toxic else [])
         rows.append((i, " ".join(words), int(toxic)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(table.where("doc_id < 400"))
+    model = toxicity.fit_toxicity(table, table.where("doc_id < 400"))
     scored = toxicity.score_toxicity(table.where("doc_id >= 400"), model).collect()
     assert all((r["score"] >= 0.3) == (r["doc_id"] % 5 == 0) for r in scored)
     odd = toxicity.score_toxicity(odd_documents, model).collect()
     assert len(odd) == 9 and all(0 <= r["score"] <= 1 for r in odd)
-    assert toxicity.fit_toxicity(table.limit(0)).share == 0
+    assert toxicity.fit_toxicity(table, table.limit(0)).share == 0
+
+
+def test_toxicity_sample_counts_an_id_once(spark):
+    texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame(
+        [(1, 0), (1, 1), (2, 0), (3, None), (3, 0), (9, 1), (None, 1)], "doc_id long, toxic int"
+    )
+    assert toxicity.fit_toxicity(texts, labels).share == pytest.approx(1 / 3)
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
