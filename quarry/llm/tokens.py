@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 512
+WORDS_AT_ONCE = 16_384  # words encoded in one call; the tokenizer's own results take about 1 KB each
 WORD_END = r"([\pL\pN])([!-/:-@\[-`{-~])"  # a letter or digit, then ASCII punctuation
 SPECIAL = "<|"  # how special tokens begin
 
@@ -39,6 +40,7 @@ class WordTokens:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
+        """Add words that are not known yet."""
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         begin = self.starts[-1]
@@ -61,8 +63,8 @@ class WordTokens:
         if len(self.place) > CACHED_WORDS:
             self._forget()
         new = [w for w in words if w not in self.place]
-        if new:
-            self._learn(new)
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[k : k + WORDS_AT_ONCE])
         at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         begins, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
