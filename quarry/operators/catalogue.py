@@ -16,7 +16,6 @@ LEAF_RE = rf"(?iU)\d+{WS}+(?:specification|parts?)"
 EXPECTED_RE = rf"(?iU)(\d+){WS}+parts?"
 # Display names: brand, '(', model (longest, may nest parentheses), ').', digits.
 NAME_RE = r"(?U)^([^(]+)\((.+)\)\.(\d+)$"
-# A stricter and a broader display-name pattern, compared by the pattern gap report.
 
 TOP_CLASS = "tile-top"
 CHILD_CLASS = "tile-child"
@@ -138,7 +137,7 @@ def card_identity(cards: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- popups
 
 _MARKER = r"^\d+\.$"
-_DIVIDER = r"^(?:-+|—+|\|)$"
+_DIVIDER = r"^(?:-+|—+)$"
 
 
 def _is_skip(line: Column) -> Column:
@@ -182,7 +181,7 @@ def _pair_vendors(lines: Column, vtype: str) -> Column:
 
 def popup_vendors(popup_text: Column) -> Column:
     """Typed vendor entries of one popup, sectioned into my_vendor and marketplace."""
-    lines = F.filter(F.transform(F.split(popup_text, "\n"), collapse_ws), lambda s: s != "")
+    lines = clean_lines(popup_text)
     idx = F.transform(lines, lambda s, i: F.struct(i.alias("i"), F.upper(s).alias("u")))
     my = F.get(F.transform(F.filter(idx, lambda x: x["u"].contains("MY VENDORS")), lambda x: x["i"]), 0)
     mkt = F.get(F.transform(F.filter(idx, lambda x: x["u"].contains("MARKETPLACE")), lambda x: x["i"]), 0)
@@ -229,6 +228,7 @@ CARD_CLASSES = {
     "marketplace_price_date": "marketplace-price-date",
 }
 DATE_RE = r"(?U)^\d{1,2}-\w{3}-\d{4}$"
+PRICE_HEADER_RE = "last purchase price|marketplace price"
 
 
 def _after_colon(line: Column) -> Column:
@@ -243,52 +243,30 @@ def _line_value(lines: Column, pred, value) -> Column:
     return F.when(first.isNotNull(), value(first["s"], first["i"]))
 
 
-def _price_fallback(lines: Column) -> Column:
-    """Prices from the line layout: the first '₹' line within three lines after a
-    'Last Purchase Price' or 'Marketplace Price' header, scanning headers in order
-    and stopping once the last purchase price is found."""
-    n = F.size(lines)
-    headers = F.filter(
-        F.transform(lines, lambda s, i: F.struct(F.lower(s).alias("l"), i.alias("i"))),
-        lambda x: x["l"].contains("marketplace price") | x["l"].contains("last purchase price"),
-    )
+def _price_below(lines: Column, header: str) -> Column:
+    """The first '₹' line under a ``header`` line, and the date on the line after it.
 
-    def rupee_after(i: Column) -> Column:
-        window = F.filter(
-            F.transform(lines, lambda s, j: F.struct(s.alias("s"), j.alias("j"))),
-            lambda x: (x["j"] > i) & (x["j"] < F.least(i + 4, n)) & x["s"].contains("₹"),
-        )
-        return F.get(window, 0)
+    A line belongs to the nearest price header among the three lines above it.
+    """
 
-    found = F.transform(
-        headers,
-        lambda h: F.struct(
-            h["l"].contains("marketplace").alias("mkt"), rupee_after(h["i"]).alias("hit")
+    def nearest_header(i: Column) -> Column:
+        above = F.slice(lines, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)))
+        return F.try_element_at(F.filter(F.transform(above, F.lower), lambda s: s.rlike(PRICE_HEADER_RE)), F.lit(-1))
+
+    priced = F.transform(
+        lines,
+        lambda s, i: F.struct(
+            s.alias("price"), F.get(lines, i + 1).alias("next"), nearest_header(i).contains(header).alias("own")
         ),
     )
-    found = F.filter(found, lambda x: x["hit"].isNotNull())
-    lpp_pos = F.array_position(F.transform(found, lambda x: ~x["mkt"]), True)
-    upto = F.when(lpp_pos > 0, F.slice(found, 1, lpp_pos)).otherwise(found)
-    mkt_hit = F.get(F.filter(upto, lambda x: x["mkt"]), 0)["hit"]
-    lpp_hit = F.when(lpp_pos > 0, F.get(found, lpp_pos - 1)["hit"])
-
-    def date_after(hit: Column) -> Column:
-        nxt = F.get(lines, hit["j"] + 1)
-        return F.when(nxt.rlike(DATE_RE), nxt)
-
-    return F.struct(
-        lpp_hit["s"].alias("lpp"),
-        date_after(lpp_hit).alias("lpp_date"),
-        mkt_hit["s"].alias("mkt"),
-        date_after(mkt_hit).alias("mkt_date"),
-    )
+    hit = F.get(F.filter(priced, lambda x: x["own"] & x["price"].contains("₹")), 0)
+    return F.struct(hit["price"].alias("price"), F.when(hit["next"].rlike(DATE_RE), hit["next"]).alias("date"))
 
 
 def extract_cards(cards: DataFrame) -> DataFrame:
     """Typed part-card records: class-tagged text first, then line fallbacks.
 
-    Line fallbacks only fill fields the class map left empty; the price
-    fallback runs only while the last purchase price is missing.
+    Each field that the class map left empty is filled from the lines on its own.
     """
     # Lines are read inside many lambdas below; pinned, they are split once per card.
     cards = cards.withColumn("_lines", pinned(clean_lines(F.col("text"))))
@@ -319,9 +297,7 @@ def extract_cards(cards: DataFrame) -> DataFrame:
     used = _line_value(lines, lambda s: F.lower(s).rlike(r"^used in\s*[(:]"), lambda s, i: s)
     uom_cls = cls("uom")
     uom_from_cls = F.when(uom_cls.contains(":"), _after_colon(uom_cls)).otherwise(uom_cls)
-    lpp_cls = cls("last_purchase_price")
-    fb = _price_fallback(lines)
-    no_lpp = lpp_cls.isNull()
+    last, market = _price_below(lines, "last purchase price"), _price_below(lines, "marketplace price")
     return cards.select(
         "run",
         "pos",
@@ -330,10 +306,10 @@ def extract_cards(cards: DataFrame) -> DataFrame:
         F.coalesce(uom_from_cls, uom_line).alias("uom"),
         hist_qty.alias("my_purchase_history_qty"),
         hist_worth.alias("my_purchase_history_worth"),
-        F.coalesce(lpp_cls, fb["lpp"]).alias("last_purchase_price"),
-        F.coalesce(cls("last_purchase_date"), F.when(no_lpp, fb["lpp_date"])).alias("last_purchase_date"),
-        F.coalesce(cls("marketplace_price"), F.when(no_lpp, fb["mkt"])).alias("marketplace_price"),
-        F.coalesce(cls("marketplace_price_date"), F.when(no_lpp, fb["mkt_date"])).alias("marketplace_price_date"),
+        F.coalesce(cls("last_purchase_price"), last["price"]).alias("last_purchase_price"),
+        F.coalesce(cls("last_purchase_date"), last["date"]).alias("last_purchase_date"),
+        F.coalesce(cls("marketplace_price"), market["price"]).alias("marketplace_price"),
+        F.coalesce(cls("marketplace_price_date"), market["date"]).alias("marketplace_price_date"),
         labelled("total demand").alias("total_demand"),
         labelled("immediate demand").alias("immediate_demand"),
         used.alias("used_in"),
