@@ -16,10 +16,10 @@ from quarry.streaming import feeds
 def stream_bills(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Bill snapshots read as a stream; each bill appended once."""
     out = out or work_dir(spark, "bill-stream")
-    return feeds.stream_bills(spark, base, f"{out}/bills", f"{out}/checkpoint", glob="bill_pages.parquet")
+    return feeds.stream_bills(spark, base, f"{out}/bills", f"{out}/checkpoint")
 
 
 def stream_captures(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Browser traffic read as a stream into the capture catalog and parts."""
     out = out or work_dir(spark, "capture-stream")
-    return feeds.stream_captures(spark, base, f"{out}/sink", f"{out}/checkpoint", glob="traffic.parquet")
+    return feeds.stream_captures(spark, base, f"{out}/sink", f"{out}/checkpoint")

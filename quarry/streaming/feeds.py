@@ -1,10 +1,8 @@
 """Incremental jobs: bill page snapshots and browser traffic as streams.
 
-Both feeds have no event time, so there are no watermarks or windows; a
-record is new when its key is not yet in the sink.  Each micro-batch is
-written to its own ``batch_id=N`` folder with overwrite, so a batch that is
-replayed after a failure rewrites the same folder, and the keys already
-emitted are read only from earlier batches.  Progress lives in the
+Both feeds have no event time, so there are no watermarks or windows.  Each
+micro-batch is written to its own ``batch_id=N`` folder with overwrite, so a
+batch that is replayed after a failure rewrites the same folder.  Progress lives in the
 checkpoint folder, so a restarted query resumes where it stopped.
 """
 
@@ -32,47 +30,41 @@ def _emitted(spark: SparkSession, sink: str, batch_id: int, cols: list[str]) ->
     return prior.where(F.col("batch_id") < batch_id).select(*cols)
 
 
-def _file_stream(
-    spark: SparkSession, folder: str, schema: str, glob: str | None, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet file stream over ``folder``, optionally only the files
-    matching ``glob`` and at most ``files_per_batch`` of them at a time."""
-    reader = spark.readStream.schema(schema)
+def _table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table ``name`` of ``base`` as a stream, stored as one file or as a
+    folder of files, with at most ``files_per_batch`` of them at a time."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    # A file stream takes a single file only through a pattern; this one matches just the table.
+    return reader.parquet(f"{base.rstrip('/')}/{{{name}.parquet}}")
 
 
 def stream_bills(
-    spark: SparkSession, pages_folder: str, sink: str, checkpoint: str, glob: str | None = None, trigger_once: bool = True,
-    files_per_batch: int | None = None,
+    spark: SparkSession, base: str, sink: str, checkpoint: str, trigger_once: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parse bill page snapshots as they arrive and append each bill once.
+    """Parse bill page snapshots as they arrive and return each bill once.
 
-    Per micro-batch: extract bills, keep the first sighting per (type,
-    bill_id) by round then block, drop keys an earlier batch emitted, and
-    write the rest.  Returns the bill table after the stream has drained.
+    Every micro-batch appends its own first sighting of each (type, bill_id)
+    to ``sink`` and reads nothing that earlier batches wrote. The returned
+    table takes the smallest round, then block, over all sightings, so files
+    may arrive in any order.
     """
-    pages = _file_stream(spark, pages_folder, SCHEMAS["bill_pages"], glob, files_per_batch)
+    pages = _table_stream(spark, base, "bill_pages", files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = B.first_sighting(B.extract_bills(batch))
-        seen = _emitted(batch.sparkSession, sink, batch_id, ["type", "bill_id"])
-        if seen is not None:
-            first = first.join(seen, ["type", "bill_id"], "left_anti")
-        first.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        bills = B.extract_bills(batch)
+        first = bills.groupBy("type", "bill_id").agg(F.min_by(F.struct(*bills.columns), F.struct("round", "block_no")).alias("b"))
+        first.select("b.*").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     q = pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if trigger_once else q
     q.start().awaitTermination()
-    return spark.read.parquet(sink).drop("batch_id")
+    return B.first_sighting(spark.read.parquet(sink))
 
 
 def stream_captures(
-    spark: SparkSession, traffic_folder: str, sink: str, checkpoint: str, glob: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, base: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add arriving browser traffic to the capture catalog and the parts table.
 
@@ -82,7 +74,7 @@ def stream_captures(
     the new responses and append their parts to ``sink/parts``.  Returns
     the catalog after the stream has drained.
     """
-    traffic = _file_stream(spark, traffic_folder, SCHEMAS["traffic"], glob, files_per_batch)
+    traffic = _table_stream(spark, base, "traffic", files_per_batch)
     cat_sink, parts_sink = f"{sink}/catalog", f"{sink}/parts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

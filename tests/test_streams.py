@@ -11,11 +11,22 @@ from quarry.streaming import feeds
 
 def test_stream_bills_restart(spark, small_dir):
     out = tempfile.mkdtemp(prefix="quarry-stream-test-")
-    glob = "bill_pages.parquet"
-    first = feeds.stream_bills(spark, small_dir, f"{out}/bills", f"{out}/ckpt", glob=glob)
-    again = feeds.stream_bills(spark, small_dir, f"{out}/bills", f"{out}/ckpt", glob=glob)
+    first = feeds.stream_bills(spark, small_dir, f"{out}/bills", f"{out}/ckpt")
+    again = feeds.stream_bills(spark, small_dir, f"{out}/bills", f"{out}/ckpt")
     want = B.first_sighting(B.extract_bills(read_table(spark, small_dir, "bill_pages")))
     cols = want.columns
     rows = sorted(map(tuple, want.select(*cols).collect()))
     assert sorted(map(tuple, first.select(*cols).collect())) == rows
     assert sorted(map(tuple, again.select(*cols).collect())) == rows
+
+
+def test_stream_bills_from_folder_with_late_rounds(spark, small_dir):
+    """A table of several files, in which later files hold the smaller rounds."""
+    base, out = tempfile.mkdtemp(prefix="quarry-stream-test-"), tempfile.mkdtemp(prefix="quarry-stream-test-")
+    pages = read_table(spark, small_dir, "bill_pages")
+    half = pages.approxQuantile("round", [0.5], 0.0)[0]
+    want = B.first_sighting(B.extract_bills(pages))
+    for part in (pages.where(f"round > {half}"), pages.where(f"round <= {half}")):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/bill_pages.parquet")
+        found = feeds.stream_bills(spark, base, f"{out}/bills", f"{out}/ckpt")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, want.select(*found.columns).collect()), key=str)
