@@ -46,3 +46,22 @@ def bucketed_rank(
         .withColumn(rank_col, F.row_number().over(inner) + F.col("_offset"))
         .drop("_bucket", "_offset")
     )
+
+
+def number_sorted(df: DataFrame, order_cols: list[str], path: str, number_col: str) -> DataFrame:
+    """Add ``number_col``: 1-based position of every row in the order of ``order_cols``.
+
+    The sorted rows are written to ``path``, which keeps their partitions
+    fixed. Only the row counts of these partitions are then summed in one task.
+    """
+    row = F.monotonically_increasing_id()
+    numbered = df.orderBy(*order_cols).select("*", F.shiftright(row, 33).alias("_part"), (row % (1 << 33)).alias("_row"))
+    numbered.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        stored.join(F.broadcast(offsets), "_part")
+        .withColumn(number_col, F.col("_row") + F.col("_before") + 1)
+        .drop("_part", "_row", "_before")
+    )

@@ -349,3 +349,12 @@ def detail_worklist(listed: DataFrame, catalog: DataFrame, headers: DataFrame) -
         F.col("encoded").alias("indent_id"),
         F.lit("built_from_list").alias("source"),
     )
+
+
+def list_requests(pages: DataFrame, headers: DataFrame, page_size: int) -> DataFrame:
+    """Request text for every list page ``offset``; null where no header is known."""
+    return pages.join(F.broadcast(headers.limit(1)), F.lit(True), "left").select(
+        "offset",
+        F.lit(rpc.LIST_METHOD).alias("method"),
+        rpc.list_payload(F.col("base_url"), F.col("permutation"), F.col("service"), F.col("offset"), page_size).alias("payload"),
+    )

@@ -117,10 +117,11 @@ def detail_worklist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def indent_detail_planning_job(spark: SparkSession, base: str, out: str | None = None, page_size: int = 100) -> DataFrame:
-    """Plan the next collection: list pages still missing and detail
-    requests for listed ids without details, written as catalog rows."""
+    """Plan the next collection: requests for the list pages still missing and
+    detail requests for listed ids without details, written as catalog rows."""
     out = out or work_dir(spark, "indent-plan")
-    C.missing_pages(_catalog(spark, base), page_size).write.mode("overwrite").parquet(f"{out}/missing_pages")
+    pages = C.missing_pages(_catalog(spark, base), page_size)
+    I.list_requests(pages, _request_headers(spark, base), page_size).write.mode("overwrite").parquet(f"{out}/missing_pages")
     work = detail_worklist(spark, base)
     work.write.mode("overwrite").parquet(f"{out}/detail_requests")
     return spark.read.parquet(f"{out}/detail_requests")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import rpc
+from quarry.functions.ranking import number_sorted
 from quarry.operators import audit as A
 from quarry.operators import catalogue as K
 from quarry.operators import decode as D
@@ -239,27 +240,27 @@ def scan_bundles(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 
 def union_bundles(spark: SparkSession, base: str) -> DataFrame:
-    """All per-response part documents unioned in file order without
-    dedup, each record numbered, with the grand total on every row."""
+    """All per-response part documents unioned without dedup, with the grand
+    total on every row. ``record_no`` counts the records in the order of batch,
+    response and position."""
     out = work_dir(spark, "parts-union")
     parts_catalogue_job(spark, base, out)
-    recs = R.scan_bundles(spark, [f"{out}/documents"])
+    recs = R.scan_bundles(spark, [f"{out}/documents"]).select(
+        F.get_json_object("record", "$.batch").alias("batch"), F.get_json_object("record", "$.stem").alias("stem"), "seq", "record"
+    )
+    recs = number_sorted(recs, ["batch", "stem", "seq"], f"{out}/numbered", "record_no")
     total = recs.agg(F.count(F.lit(1)).alias("total"))
     return recs.crossJoin(total)
 
 
 def reconcile_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per bundle file: records parsed into it, records it holds and the
-    total it declares, with their differences."""
+    """Per response: parts extracted from it, records its document holds and
+    the total the document declares, with their differences."""
     out = work_dir(spark, "parts-reconcile")
-    parts_catalogue_job(spark, base, out)
-    held = R.scan_bundles(spark, [f"{out}/bundles"])
-    bundles = spark.read.text(f"{out}/bundles").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.get_json_object("value", "$.total").cast("bigint").alias("total"),
-        F.json_array_length(F.get_json_object("value", "$.parts")).cast("bigint").alias("held"),
+    parts = parts_catalogue_job(spark, base, out)
+    return A.reconcile_counts(
+        parts.select(F.concat_ws("/", "batch", "stem").alias("file")), R.document_totals(spark, f"{out}/documents")
     )
-    return A.reconcile_counts(held.select(F.col("source_file").alias("file")), bundles)
 
 
 def conform_records(spark: SparkSession, base: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Record files and tables: JSON-lines and bundle writers, the bundle
 scanner, conforming loose records to a typed table, and loading it.
 
-A *bundle* is one JSON document ``{"total": n, "parts": [...]}``.  Bundles
-are written one per output shard, so no bundle ever holds more than one
-task's rows; a *document* holds the records of one captured response.
+A *bundle* is one JSON document ``{"total": n, "parts": [...]}`` of at most
+``BUNDLE_RECORDS`` records; a *document* has the same form and holds the
+records of one captured response.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws
 
 LAYOUTS = ("lines", "documents", "bundle")
+BUNDLE_RECORDS = 1 << 13
 
 # Typed columns of the parts table, by kind; other keys go to ``extras``.
 PART_TEXT = ("brand", "model", "display_name", "location", "created_by")
@@ -40,8 +42,8 @@ NUMBER_RE = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 def write_records(df: DataFrame, path: str, layout: str = "lines", doc_keys: tuple[str, ...] = ("batch", "stem"),
                   order: tuple[str, ...] = ("seq",)) -> None:
     """Write ``df`` under ``path`` as JSON lines, one document per response
-    (``{"batch", "stem", "parts": [...]}``), or one ``{total, parts}``
-    bundle per shard.  Record order inside a document or bundle follows
+    (``{"batch", "stem", "total", "parts": [...]}``), or ``{total, parts}``
+    bundles of bounded size.  Record order inside a document or bundle follows
     ``doc_keys`` and ``order``."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
@@ -58,13 +60,15 @@ def write_records(df: DataFrame, path: str, layout: str = "lines", doc_keys: tup
 
     if layout == "documents":
         docs = df.groupBy(*doc_keys).agg(F.collect_list(rec).alias("rs"))
-        head = F.to_json(F.struct(*[F.col(k) for k in doc_keys]))
+        head = F.to_json(F.struct(*[F.col(k) for k in doc_keys], F.size("rs").alias("total")))
         out = docs.select(
             F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"parts":'), joined(F.col("rs")), F.lit("}")).alias("value")
         )
     else:
-        # One bundle per shard: the rows of a shard never leave its task.
-        docs = df.withColumn("_shard", F.spark_partition_id()).groupBy("_shard").agg(F.collect_list(rec).alias("rs"))
+        # Row ids count up by one inside a partition, so each run of them makes one bundle.
+        row = F.monotonically_increasing_id()
+        bundled = df.withColumn("_bundle", row - row % BUNDLE_RECORDS)
+        docs = bundled.groupBy("_bundle").agg(F.collect_list(rec).alias("rs"))
         out = docs.select(
             F.concat(F.lit('{"total":'), F.size("rs").cast("string"), F.lit(',"parts":'), joined(F.col("rs")), F.lit("}")).alias("value")
         )
@@ -93,6 +97,17 @@ def scan_bundles(spark: SparkSession, paths: list[str]) -> DataFrame:
     ).where(strip_ws(F.col("record")).startswith("{"))
 
 
+def document_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Per document under ``path``: its response as ``file`` (``batch/stem``),
+    the ``total`` it declares and the number of records it ``held``."""
+    value = F.col("value")
+    return spark.read.text(path).select(
+        F.concat_ws("/", F.get_json_object(value, "$.batch"), F.get_json_object(value, "$.stem")).alias("file"),
+        F.get_json_object(value, "$.total").cast("bigint").alias("total"),
+        F.json_array_length(F.get_json_object(value, "$.parts")).cast("bigint").alias("held"),
+    )
+
+
 def _text(v: Column) -> Column:
     return F.nullif(strip_ws(v), F.lit(""))
 
@@ -169,7 +184,8 @@ def load_table(
     folder holding a Parquet table.  Modes: ``create`` (fails if the table
     exists), ``recreate`` (replaces it), ``truncate`` (empties it, keeps its
     definition) and ``append``.  Rows get a unique ``import_id`` above the
-    largest existing one and the load time ``imported_at``.
+    largest existing one and the load time ``imported_at``.  Appending makes a
+    missing Parquet table, but a database table must exist.
     """
     if mode not in ("create", "recreate", "truncate", "append"):
         raise ValueError("mode must be create, recreate, truncate or append")
@@ -178,11 +194,13 @@ def load_table(
     props = dict(jdbc_properties or {})
 
     def existing() -> DataFrame | None:
+        if is_jdbc:
+            return spark.read.jdbc(url, table, properties=props)
         try:
-            if is_jdbc:
-                return spark.read.jdbc(url, table, properties=props)
             return spark.read.parquet(target)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     base = 0

@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from quarry.functions.ranking import number_sorted
+from quarry.operators.audit import reconcile_counts
 from quarry.sources import records as R
 
 
@@ -56,3 +58,18 @@ def test_load_modes(spark):
     assert len(both) == 4 and len({r.import_id for r in both}) == 4
     assert all(r.imported_at is not None for r in both)
     assert R.load_table(spark, typed, target, "truncate").count() == 2
+
+
+def test_removed_record_shows_as_difference(spark):
+    out = tempfile.mkdtemp(prefix="quarry-records-test-")
+    df = _parts(spark)
+    R.write_records(df.where("id != 'B.2'"), f"{out}/docs", "documents")
+    found = reconcile_counts(df.selectExpr("concat_ws('/', batch, stem) AS file"), R.document_totals(spark, f"{out}/docs"))
+    rows = {r.file: (r.parsed, r.held, r.declared, r.parsed_minus_held) for r in found.collect()}
+    assert rows == {"b/s1": (2, 1, 1, 1), "b/s2": (1, 1, 1, 0)}
+
+
+def test_rows_are_numbered_in_order(spark):
+    out = tempfile.mkdtemp(prefix="quarry-records-test-")
+    rows = number_sorted(spark.range(1000).selectExpr("999 - id AS v").repartition(7), ["v"], f"{out}/sorted", "n").collect()
+    assert sorted((r.v, r.n) for r in rows) == [(k, k + 1) for k in range(1000)]
