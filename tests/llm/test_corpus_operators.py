@@ -188,6 +188,27 @@ def test_near_duplicates_join_copies_and_leave_the_rest(spark, odd_documents):
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_an_original_joins_copies_that_differ_from_each_other(spark):
+    rng, original = random.Random(3), prose(40, 300)
+    texts = [" ".join(f"n{copy}x{k}" if rng.random() < 0.12 else w for k, w in enumerate(original)) for copy in range(120)]
+    texts[60] = " ".join(original)
+    found = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert Counter(r["class_id"] for r in found)[0] >= 115
+
+
+def test_similar_texts_meet_inside_a_group_of_others(spark):
+    """Two similar texts in the middle of a group whose other members share only a passage."""
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 1 << 60, 200).astype(np.uint64) for _ in range(150)]
+    texts[70] = np.where(rng.random(200) < 0.1, np.uint64(5), texts[30])
+    counts = [np.int64(200).tobytes() + np.bincount((t % np.uint64(256)).astype(int), minlength=256).astype(np.uint8).tobytes() for t in texts]
+    one_block, classes = np.zeros(150, np.int64), np.arange(150)
+    assert (30 << 32) + 70 in near_duplicates.possible_pairs(counts, classes, one_block)
+    assert len(near_duplicates.possible_pairs(counts, classes, one_block)) < 20
+    assert (30 << 32) + 70 in near_duplicates.possible_pairs(counts, classes, np.arange(150) // 50)
+    assert not len(near_duplicates.possible_pairs(counts, one_block, one_block))
+
+
 def test_token_table_equals_the_tokenizer(odd_documents):
     with open(queries.default_tokenizer(), encoding="utf-8") as file:
         table = tokens.WordTokens(file.read())
