@@ -188,12 +188,23 @@ def test_near_duplicates_join_copies_and_leave_the_rest(spark, odd_documents):
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85, 0.9])
+def test_similar_texts_share_a_sketch(similarity):
+    rng, missed = np.random.default_rng(1), 0
+    for _ in range(500):
+        first = rng.integers(0, 1 << 60, 400).astype(np.uint64)
+        second = first.copy()
+        second[rng.choice(400, round(400 * (1 - similarity)), replace=False)] += np.uint64(1)
+        missed += not (near_duplicates.order_sketches(first) == near_duplicates.order_sketches(second)).any()
+    assert missed <= 5
+
+
 def test_an_original_joins_copies_that_differ_from_each_other(spark):
     rng, original = random.Random(3), prose(40, 300)
     texts = [" ".join(f"n{copy}x{k}" if rng.random() < 0.12 else w for k, w in enumerate(original)) for copy in range(120)]
     texts[60] = " ".join(original)
     found = near_duplicates.near_duplicates(documents(spark, texts)).collect()
-    assert Counter(r["class_id"] for r in found)[0] >= 115
+    assert {r["class_id"] for r in found} == {0}
 
 
 def test_similar_texts_meet_inside_a_group_of_others(spark):
