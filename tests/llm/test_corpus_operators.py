@@ -318,6 +318,21 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     assert packed.where("piece = 0").count() == before
 
 
+def test_stages_judge_rows_and_not_ids(spark, tmp_path):
+    a, b, c, leak = (" ".join(prose(i, 60)) for i in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (None, c), (3, leak), (3, a + " x"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], DOCS)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    order = lambda found: sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert order(kept) == sorted([(1, a), (None, b), (2, c), (3, leak), (None, None), (None, None)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert order(clean) == sorted((r for r in rows if r[1] != leak), key=str)
+    # Near copies, one of them without an id: the class takes the id that there is.
+    near = spark.createDataFrame([(None, c), (2, c + " x")], "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicates(near).collect()} == {2}
+
+
 def test_checksums_of_shards(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r["doc_id"]: r["text"] for r in queries.read_table(spark, folder, "documents").collect()}
