@@ -18,13 +18,25 @@ ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)"
-DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
+MONTH = (
+    r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
+    r"|Nov(?:ember)?|Dec(?:ember)?)"
+)
+YEAR, SHORT = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+DATE = (
+    rf"(?<![\w-])(?:{YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|{YEAR}/{SHORT}/{SHORT}"
+    rf"|{SHORT}(?:/{SHORT}/|\.{SHORT}\.|-{SHORT}-){YEAR}|{SHORT} {MONTH} {YEAR}|{MONTH} {SHORT}, {YEAR})(?![\w-])"
+)
 IDENTITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PHONE = (
-    r"(?<![\w+])(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\w)"
-    r"|(?<![\w+])\+\d{1,3}[ .-]?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?![\w.]\d)"
+    r"(?<![\w+])(?:\+?1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+    r"|(?<![\w+])\+\d{1,3}[ .-]?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?![\w.]\d|\d)"
+    r"|(?<![\w+])\+\d{1,3}[ .-]?\d{6,12}(?!\w)"
+    r"|(?<![\w+-])(?<!\d\.)(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
 )
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Groups of four, perhaps with three more digits; or 4-6-5 and 4-6-4.
+GROUPED_CARD = r"(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{3})?|3\d{3}[ -]?\d{6}[ -]?\d{4,5})(?!\w)"
+CARD = rf"(?<![\w-])(?:{GROUPED_CARD}|\d(?:(?![ -]{GROUPED_CARD})[ -]?\d){{12,18}}(?![\w-]))"
 PERSONAL = "|".join([EMAIL, IP, DATE, IDENTITY, PHONE, CARD])
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 1900 to 2099 has 17 times 4297 days
 
@@ -87,6 +99,32 @@ def refill(original: Column, digits: Column) -> Column:
     return F.array_join(F.transform(places, char), "")
 
 
+def date_form(found: Column) -> Column:
+    """The pattern that a date is written in. Slashes put the month first unless only the day can be."""
+    month = F.when(found.rlike(r"[A-Za-z]{4}"), "MMMM").otherwise("MMM")
+    mark = F.regexp_extract(found, r"[/.-]", 0)
+    day_first = (mark != "/") | found.rlike(r"^(?:1[3-9]|[23]\d)/")
+    day_first &= ~found.rlike(r"^\d+\D(?:1[3-9]|[23]\d)\D")
+    padded = found.rlike(r"^\d\d\D\d\d\D")
+    day, number = F.when(padded, "dd").otherwise("d"), F.when(padded, "MM").otherwise("M")
+    return (
+        F.when(found.rlike(r"^\d{4}-"), "yyyy-MM-dd")
+        .when(found.rlike(r"^\d{4}/\d\d/\d\d$"), "yyyy/MM/dd")
+        .when(found.rlike(r"^\d{4}/"), "yyyy/M/d")
+        .when(found.rlike("^[A-Z]"), F.concat(month, F.lit(" d, yyyy")))
+        .when(found.rlike("[A-Z]"), F.concat(F.lit("d "), month, F.lit(" yyyy")))
+        .when(day_first, F.concat(day, mark, number, mark, F.lit("yyyy")))
+        .otherwise(F.concat(number, mark, day, mark, F.lit("yyyy")))
+    )
+
+
+def card_number(found: Column) -> Column:
+    """The longest run of whole groups from the start that is a valid card number; null if there is none."""
+    heads = [F.regexp_extract(found, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in range(19, 12, -1)]
+    valid = lambda head: (head != "") & valid_check_digit(F.regexp_replace(head, r"\D", ""))
+    return F.get(F.filter(F.array(*heads), valid), F.lit(0))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``, or the match itself where it is not valid."""
     secret = lambda kind: F.lit(f"{key}|{kind}")
@@ -116,7 +154,9 @@ def pseudonym(found: Column, key: str) -> Column:
         number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
         return let(
             feistel(F.floor(number / DAYS[1]), number % DAYS[1], tuple(map(F.lit, DAYS)), secret("date")),
-            lambda h: F.date_add(F.lit(FIRST_DAY).cast("date"), (h.l * DAYS[1] + h.r).cast("int")).cast("string"),
+            lambda h: F.call_function(
+                "date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), (h.l * DAYS[1] + h.r).cast("int")), date_form(found)
+            ),
         )
 
     def identity(number: Column) -> Column:
@@ -148,14 +188,19 @@ def pseudonym(found: Column, key: str) -> Column:
         area, own = number.substr(F.lit(1), size - 7), number.substr(size - 6, F.lit(7))
         return F.concat(area, permuted_digits(own, F.concat(secret("phone"), area)))
 
+    def replaced_card(head: Column) -> Column:
+        """What follows the number, such as a security code, stays."""
+        new = let(let(F.regexp_replace(head, r"\D", ""), card), lambda d: refill(head, d))
+        return F.when(head.isNotNull(), F.concat(new, found.substr(F.length(head) + 1, F.length(found))))
+
     full = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (
         F.when(F.contains(found, F.lit("@")), email(found))
         .when(full(IP), address(F.split(found, r"\.")))
-        .when(full(DATE), F.coalesce(let(F.try_to_date(found), date), found))
+        .when(full(DATE), F.coalesce(let(F.call_function("try_to_date", found, date_form(found)), date), found))
         .when(full(IDENTITY), identity(found))
-        .when(found.rlike(r"^[+(]") & size.between(8, 15), let(let(digits, phone), lambda d: refill(found, d)))
-        .when(size.between(13, 19) & valid_check_digit(digits), let(let(digits, card), lambda d: refill(found, d)))
+        .when(full(PHONE) & size.between(8, 15), let(let(digits, phone), lambda d: refill(found, d)))
+        .when(size >= 13, F.coalesce(let(card_number(found), replaced_card), found))
         .otherwise(found)
     )
 
@@ -168,9 +213,12 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFr
     pseudonyms of different runs; whoever holds it can undo those of numbers
     and dates.
 
-    Replaced are e-mail addresses, IPv4 addresses, ISO dates from 1900 to 2099,
-    identity numbers (123-45-6789), international and bracketed telephone
-    numbers, and card numbers with a valid check digit.
+    Replaced are e-mail addresses, IPv4 addresses, dates from 1900 to 2099 in
+    digits or with an English month, identity numbers (123-45-6789), telephone
+    numbers that are international, bracketed or in groups (415-555-2671), and
+    card numbers with a valid check digit. Ten digits without any mark stay, as
+    they may be any number. Dates with the day first and with the month first
+    can get the same pseudonym.
     """
     text = F.col(column)
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))

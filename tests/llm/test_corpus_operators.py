@@ -119,6 +119,32 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
 
 
+def test_pseudonyms_of_common_forms(spark):
+    # All values are made up for this test.
+    values = {
+        "4111 1111 1111 1111": (" 09/27", " 123", ""),
+        "12 4111-1111-1111-1111": ("",),
+        "3782 822463 10005": (" 1234",),
+        "+14155552671": ("",),
+        "+1 4155552671": (".",),
+        "415-555-2671": ("", ", x"),
+        "1.415.555.2671": ("",),
+        "(415) 555-2671": ("",),
+        "02/29/1984": ("",),
+        "29.2.1984": ("",),
+        "31/12/1999": ("",),
+        "1984/02/29": ("",),
+        "29 February 1984": ("",),
+        "Feb 29, 1984": ("",),
+    }
+    cases = [(value, rest) for value, rests in values.items() for rest in rests]
+    found = pseudonyms.pseudonymise(documents(spark, [f"a {v}{r}" for v, r in cases]), "k").orderBy("doc_id").collect()
+    for (value, rest), row in zip(cases, found):
+        assert row["text"].startswith("a ") and row["text"].endswith(rest) and value not in row["text"], row
+        if value[0] in "+(14" and "/" not in value:
+            assert re.sub(r"\d", "0", row["text"]) == re.sub(r"\d", "0", f"a {value}{rest}")
+
+
 def test_permuted_digits_are_a_permutation(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     found = numbers.select(pseudonyms.permuted_digits(F.col("n"), F.lit("k"))).distinct().collect()
