@@ -160,6 +160,22 @@ def test_license_notices(spark, odd_documents):
     assert license_scan.scan_licenses(odd_documents).count() == 0
 
 
+def test_license_notices_within_other_words(spark):
+    mit = dict(license_scan.TEMPLATES[::-1])["MIT"]
+    block = "\n * ".join(["/* " + " ".join(prose(1, 60)), *re.findall(r".{1,70}(?: |$)", mit), " ".join(prose(2, 60))])
+    texts = [
+        "This article is licensed under CC BY 4.0.",
+        "Copyright 2020 Jane Doe. Released under the MIT License.",
+        block,
+        " ".join([*prose(3, 300), "Licensed under CC BY-NC 4.0. Images are licensed under CC BY 4.0.", *prose(4, 300)]),
+    ]
+    found = license_scan.scan_licenses(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [
+        (0, "CC-BY-4.0"), (1, "MIT"), (2, "MIT"), (3, "CC-BY-4.0"), (3, "CC-BY-NC-4.0")
+    ]
+    assert all(license_scan.anchor_of(text) for _, text in license_scan.TEMPLATES)
+
+
 def test_shuffle_keeps_every_row_once(spark, odd_documents):
     docs = documents(spark, [f"text {i}" for i in range(300)]).unionByName(odd_documents.select(*DOCS.split()[::2]))
     found = corpus_shuffle.shuffle_into_shards(docs, 8, bucket_bytes=2000)
