@@ -16,13 +16,16 @@ from quarry.llm.contamination import find_contamination
 from quarry.llm.corpus_shuffle import shuffle_into_shards
 from quarry.llm.license_scan import scan_licenses
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.piece_encoding import decode_pieces, encode_pieces
 from quarry.llm.pseudonyms import pseudonymise
 from quarry.llm.storage import materialise, read_table
 from quarry.llm.sequence_packing import pack_pieces
 from quarry.llm.tokens import token_pieces
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
 from quarry.llm.url_rules import UrlRule, judge_urls
+from quarry.llm.vector_codes import code_vectors
 from quarry.llm.vector_search import nearest_vectors
+from quarry.llm.whitening import whiten
 
 URL_RULES = [
     UrlRule("org/", "allow"),
@@ -107,3 +110,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for every embedding, and how far off the codes are."""
+    return code_vectors(read_table(spark, folder, "embeddings"))
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's subword ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whiten(read_table(spark, folder, "embeddings"))
