@@ -49,6 +49,20 @@ def null_if_blank(col: Column) -> Column:
     return F.when(strip_ws(col) == "", F.lit(None)).otherwise(col)
 
 
+NUMBER_RE = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+
+
+def plain_number(col: Column) -> Column:
+    """Text as a decimal number, white space around it ignored; null if it is none."""
+    text = strip_ws(col)
+    return F.when(text.rlike(NUMBER_RE), text.try_cast("double"))
+
+
+def iso_date(col: Column) -> Column:
+    """Text of the form yyyy-MM-dd as a date; null if it is none."""
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), col.try_cast("date"))
+
+
 def pinned(col: Column) -> Column:
     """``col`` computed once per row, never copied into a later expression.
 

@@ -43,24 +43,24 @@ def is_gap_batch(batch: Column) -> Column:
     return batch.contains("gap")
 
 
-def parsed_per_category(parts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Parts parsed per category label.  Each response counts under the
-    category of the last catalog entry of its own batch naming its stem."""
+def parsed_per_category(counts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Parts parsed per category label, from the ``parts`` of every response
+    (``batch``, ``stem``).  Each response counts under the category of the last
+    catalog entry of its own batch naming its stem."""
     last_entry = catalog.groupBy("batch", F.col("dump").alias("stem")).agg(
         F.max_by("category", "ord").alias("category")
     )
-    per_doc = parts.groupBy("batch", "stem").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_doc.join(last_entry, ["batch", "stem"])
+        counts.join(last_entry, ["batch", "stem"])
         .where(F.col("category").isNotNull() & (F.col("category") != ""))
         .groupBy("category")
-        .agg(F.sum("n").alias("parsed"))
+        .agg(F.sum("parts").alias("parsed"))
     )
 
 
 def coverage_gaps(
     catalog: DataFrame,
-    parts: DataFrame,
+    counts: DataFrame,
     threshold: float = COVERAGE_THRESHOLD,
     min_gap: int = MIN_GAP,
 ) -> DataFrame:
@@ -68,27 +68,28 @@ def coverage_gaps(
 
     Per non-empty category label of the catalog: expected (from the label),
     parsed (parts of responses filed under it, duplicates counted), rpcs
-    (catalog entries), sorted entity ids and batches, and the first catalog
-    position (batch, ord) for stable ordering.  Keeps expected > 0, coverage
-    below ``threshold`` and gap >= ``min_gap``.  Gap-fill batches are left
-    out, as they are what the audit plans.
+    (catalog entries), how many entity ids and batches they name, and the first
+    catalog position (batch, ord) for stable ordering.  Keeps expected > 0,
+    coverage below ``threshold`` and gap >= ``min_gap``.  Gap-fill batches are
+    left out, as they are what the audit plans.  ``counts`` gives the ``parts``
+    of every response.
     """
     entries = catalog.where(
         ~is_gap_batch(F.col("batch")) & F.col("category").isNotNull() & (F.col("category") != "")
     )
     per_cat = entries.groupBy("category").agg(
         F.count(F.lit(1)).alias("rpcs"),
-        F.sort_array(F.collect_set("entity_id")).alias("entity_ids"),
-        F.sort_array(F.collect_set("batch")).alias("batches"),
+        F.count_distinct("entity_id").alias("entities"),
+        F.count_distinct("batch").alias("batches"),
         F.min(F.struct("batch", "ord")).alias("first_seen"),
     )
-    parsed = parsed_per_category(parts.where(~is_gap_batch(F.col("batch"))), entries)
+    parsed = parsed_per_category(counts.where(~is_gap_batch(F.col("batch"))), entries)
     g = per_cat.join(parsed, "category", "left").select(
         "category",
         expected_parts(F.col("category")).alias("expected"),
         F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
         F.col("rpcs").cast("bigint").alias("rpcs"),
-        "entity_ids",
+        "entities",
         "batches",
         "first_seen",
     )
@@ -100,12 +101,18 @@ def coverage_gaps(
         .withColumn("gap", F.col("expected") - F.col("parsed"))
         .where(F.col("gap") >= min_gap)
         .select(
-            "category", "expected", "parsed", "rpcs", "coverage", "gap", "entity_ids", "batches",
+            "category", "expected", "parsed", "rpcs", "coverage", "gap", "entities", "batches",
             F.col("first_seen.batch").alias("first_batch"), F.col("first_seen.ord").alias("first_ord"),
         )
     )
 
 
+def gap_members(gaps: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The entity ids to request again for each gap category, one row each."""
+    entries = catalog.where(~is_gap_batch(F.col("batch")) & F.col("entity_id").isNotNull())
+    return entries.select("category", "entity_id", "batch").distinct().join(gaps.select("category"), "category", "left_semi")
+
+
 def gap_report(gaps: DataFrame, n: int | None = None) -> DataFrame:
     """Largest gaps first (ties by first catalog appearance), each carrying
     the totals over all gaps; only the first ``n`` if given."""
@@ -180,6 +187,48 @@ def merge_counts(merged: DataFrame) -> DataFrame:
     )
 
 
+def changed_parts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every part id of two extractions, with its prices and quantity in both and whether they changed.
+
+    The first row per id by batch, stem and position counts on each side. Ids
+    that are null or empty are left out.
+    """
+    values = ("price_last_purchase", "price_market", "purchase_qty")
+
+    def side(parts: DataFrame, name: str) -> DataFrame:
+        first = parts.where("id != ''").groupBy("id").agg(F.min_by(F.struct(*values), F.struct("batch", "stem", "seq")).alias(name))
+        return first.withColumn(f"has_{name}", F.lit(True))
+
+    both = side(old, "old").join(side(new, "new"), "id", "full_outer")
+    change = (
+        F.when(F.col("has_old").isNull(), "added").when(F.col("has_new").isNull(), "removed")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "changed").otherwise("same")
+    )
+    pairs = [F.col(f"{name}.{v}").alias(f"{name}_{v}") for v in values for name in ("old", "new")]
+    return both.select("id", change.alias("change"), *pairs)
+
+
+def check_catalogue(tiles: DataFrame, catalog: DataFrame, parts: DataFrame) -> DataFrame:
+    """How far each advertised category has been collected.
+
+    ``parts`` has ``id`` and ``category_path``; a part counts once in each
+    category that any of its rows ends in. Categories compare by their
+    normalised label; those without a leaf tile are left out.
+    """
+    leaves = profile_tiles(tiles).where("is_leaf").groupBy("key").agg(F.max("expected").alias("expected"))
+    asked = catalog.groupBy(normalised_label(F.col("category")).alias("key")).agg(F.count(F.lit(1)).alias("requests"))
+    category = F.try_element_at("category_path", F.lit(-1))
+    found = parts.where("id != ''").select(normalised_label(category).alias("key"), "id").distinct()
+    found = found.groupBy("key").agg(F.count(F.lit(1)).alias("found"))
+    counts = leaves.join(asked, "key", "left").join(found, "key", "left").fillna(0, ["requests", "found"])
+    state = (
+        F.when((F.col("requests") == 0) & (F.col("found") == 0), "uncaptured")
+        .when(F.col("found") < F.col("expected"), "partial").otherwise("complete")
+    )
+    missing = F.greatest(F.col("expected") - F.col("found"), F.lit(0)).alias("missing")
+    return counts.select("key", "expected", "requests", "found", missing, state.alias("state"))
+
+
 def reconcile_counts(parsed: DataFrame, bundles: DataFrame) -> DataFrame:
     """Per bundle file: records parsed for it, records it holds and the total
     it declares, with their three differences.

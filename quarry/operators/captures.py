@@ -63,6 +63,36 @@ def request_table(captures: DataFrame) -> DataFrame:
     )
 
 
+def wanted_calls(
+    traffic: DataFrame,
+    rpc_paths: tuple[str, ...] = DEFAULT_RPC_PATHS,
+    methods: tuple[str, ...] = DEFAULT_METHODS,
+) -> DataFrame:
+    """The successful RPC calls of wanted methods."""
+    path = F.try_parse_url(F.col("url"), F.lit("PATH"))
+    return traffic.where(
+        (F.col("http_method") == "POST")
+        & (F.col("status") == 200)
+        & path.isin(list(rpc_paths))
+        & rpc.payload_method(F.col("payload")).isin(list(methods))
+    )
+
+
+def capture_rows(calls: DataFrame, number: Column) -> DataFrame:
+    """Catalog rows of calls; the stem is the time of capture and a ``number`` unique in the run."""
+    strings = rpc.payload_strings(F.col("payload"))
+    return calls.select(
+        "run",
+        "ord",
+        F.concat(F.col("captured_at_ms").cast("string"), F.lit("_"), number.cast("string")).alias("stem"),
+        F.get(strings, 3).alias("method"),
+        rpc.last_digit_string(strings).alias("entity_id"),
+        "folder",
+        "category",
+        "body",
+    )
+
+
 def filter_captures(
     traffic: DataFrame,
     rpc_paths: tuple[str, ...] = DEFAULT_RPC_PATHS,
@@ -74,16 +104,8 @@ def filter_captures(
     the removal of repeated rows and the numbering inside each bucket, and a
     hot run is spread over many buckets.
     """
-    strings = rpc.payload_strings(F.col("payload"))
-    method = F.get(strings, 3)
-    path = F.try_parse_url(F.col("url"), F.lit("PATH"))
     kept = (
-        traffic.where(
-            (F.col("http_method") == "POST")
-            & (F.col("status") == 200)
-            & path.isin(list(rpc_paths))
-            & method.isin(list(methods))
-        )
+        wanted_calls(traffic, rpc_paths, methods)
         .withColumn("_bucket", F.floor(F.col("ord") / RANK_WIDTH))
         .repartition("run", "_bucket")
         .dropDuplicates(["run", "_bucket", "ord"])
@@ -100,17 +122,7 @@ def filter_captures(
         ).alias("_offset"),
     )
     n = F.row_number().over(Window.partitionBy("run", "_bucket").orderBy("ord")) + F.col("_offset")
-    strings = rpc.payload_strings(F.col("payload"))
-    return kept.join(offsets, ["run", "_bucket"]).select(
-        "run",
-        "ord",
-        F.concat(F.col("captured_at_ms").cast("string"), F.lit("_"), n.cast("string")).alias("stem"),
-        F.get(strings, 3).alias("method"),
-        rpc.last_digit_string(strings).alias("entity_id"),
-        "folder",
-        "category",
-        "body",
-    )
+    return capture_rows(kept.join(offsets, ["run", "_bucket"]), n)
 
 
 def catalog_winners(catalog: DataFrame) -> DataFrame:
@@ -195,23 +207,41 @@ def refresh_captures(captures: DataFrame, replays: DataFrame) -> DataFrame:
     return known.unionByName(only)
 
 
-def missing_pages(catalog: DataFrame, page_size: int = 100, horizon: int | None = None) -> DataFrame:
-    """List-page offsets on the ``page_size`` grid up to ``horizon`` not captured."""
-    captured = (
-        catalog.where((F.col("method") == rpc.LIST_METHOD) & F.col("offset").isNotNull())
-        .select("offset")
-        .unionByName(catalog.sparkSession.range(1).select(F.lit(0).cast("int").alias("offset")))
-        .distinct()
+def missing_pages(
+    catalog: DataFrame, page_size: int = 100, horizon: int | None = None, pages_beyond: int = 0
+) -> DataFrame:
+    """List-page offsets on the ``page_size`` grid up to ``horizon`` not captured.
+
+    The horizon defaults to the largest captured offset and ``pages_beyond``
+    more pages. The grid is dealt over all tasks as a range.
+    """
+    listed = catalog.where((F.col("method") == rpc.LIST_METHOD) & F.col("offset").isNotNull()).select("offset")
+    if horizon is None:
+        horizon = max(listed.agg(F.max("offset")).first()[0] or 0, 0) + pages_beyond * page_size
+    grid = catalog.sparkSession.range(0, horizon + 1, page_size).select(F.col("id").cast("int").alias("offset"))
+    return grid.where("offset > 0").join(listed, "offset", "left_anti")
+
+
+# A request text up to the field before its last filled one, that field, the last filled one, and bars at the end.
+PAGE_FIELDS = r"(?s)^(.*\|)?([^|]*)\|([^|]+)(\|*)$"
+
+
+def list_page_requests(catalog: DataFrame, page_size: int = 100, horizon: int | None = None) -> DataFrame:
+    """Request text for every list page not captured yet, and two pages beyond the last one.
+
+    The latest captured list request serves as template: its last field is
+    the offset and the one before it the page size. Without any, ``request``
+    is null.
+    """
+    latest = catalog.where(F.col("method") == rpc.LIST_METHOD).agg(
+        F.max_by("payload", F.struct("captured_at_ms", "batch", "ord")).alias("template")
     )
-    top = F.lit(horizon) if horizon is not None else F.max("offset")
-    grid = captured.agg(top.cast("int").alias("h")).select(
-        F.explode(
-            F.when(F.col("h") >= 0, F.sequence(F.lit(0), F.col("h"), F.lit(page_size))).otherwise(
-                F.array().cast("array<int>")
-            )
-        ).alias("offset")
+    before, after = (F.regexp_extract("template", PAGE_FIELDS, k) for k in (1, 4))
+    return (
+        missing_pages(catalog, page_size, horizon, pages_beyond=2)
+        .crossJoin(F.broadcast(latest))
+        .select("offset", F.concat(before, F.lit(f"{page_size}|"), F.col("offset").cast("string"), after).alias("request"))
     )
-    return grid.join(captured, "offset", "left_anti").select(F.col("offset").cast("int"))
 
 
 def duplicate_keys(catalog: DataFrame, n: int = 10) -> DataFrame:

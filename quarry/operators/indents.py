@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions import rpc
 from quarry.functions.ranking import bucketed_rank
 from quarry.functions.classify import CIRCUIT_SEP, classify, is_circuit
-from quarry.functions.text import pinned, strip_ws
+from quarry.functions.text import iso_date, pinned, plain_number, strip_ws
 from quarry.operators import decode as D
 from quarry.operators.captures import attach_catalog, route_captures
 
@@ -27,7 +27,6 @@ LOOK_BACK = 5
 # Sales-tax rates tried, in order.
 GST_RATES = (0.05, 0.12, 0.18, 0.28)
 MAX_INDENT_ID = 9_999_999_999
-NUMBER_RE = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 STRING_LITERAL = r'"(?:[^"\\]|\\.)*+"'
 
 # Circuit string fields by position; 3, 4 and 9 carry flags that are dropped.
@@ -46,18 +45,15 @@ LINE_COLUMNS = (
 )
 
 
-def circuit_fields(raw: Column, trim: bool = True) -> Column:
+def circuit_fields(raw: Column) -> Column:
     """Struct of the circuit columns of one circuit string.  Blank or missing
     fields are null; a quantity that is not a decimal number is null."""
     parts = F.split(raw, CIRCUIT_SEP)
     fields = {}
     for k, name in {**CIRCUIT_TEXT, **CIRCUIT_QTY}.items():
-        v = F.get(parts, k)
-        if trim:
-            v = strip_ws(v)
+        v = strip_ws(F.get(parts, k))
         if k in CIRCUIT_QTY:
-            t = strip_ws(v)
-            fields[name] = F.when(t.rlike(NUMBER_RE), t.try_cast("double"))
+            fields[name] = plain_number(v)
         else:
             fields[name] = F.when(v != "", v)
     return F.struct(*[fields[c].alias(c) for c in CIRCUIT_COLUMNS])
@@ -65,7 +61,7 @@ def circuit_fields(raw: Column, trim: bool = True) -> Column:
 
 def circuit_lines(captures: DataFrame) -> DataFrame:
     """Every distinct double-quoted string of a body with at least four
-    ``#~#`` delimiters, split into the circuit columns, text untrimmed."""
+    ``#~#`` delimiters, split into the circuit columns; ``circuit_raw`` is the whole string, untrimmed."""
     lits = F.regexp_extract_all(F.coalesce(F.col("body"), F.lit("")), F.lit(STRING_LITERAL), 0)
     raw = captures.select("batch", "stem", F.explode(F.array_distinct(lits)).alias("lit")).select(
         "batch", "stem", F.get(F.from_json(F.concat(F.lit("["), F.col("lit"), F.lit("]")), "array<string>"), 0).alias("circuit_raw")
@@ -73,7 +69,7 @@ def circuit_lines(captures: DataFrame) -> DataFrame:
     return (
         raw.where(F.col("circuit_raw").isNotNull() & is_circuit(F.col("circuit_raw")))
         .distinct()
-        .select("batch", "stem", "circuit_raw", circuit_fields(F.col("circuit_raw"), trim=False).alias("c"))
+        .select("batch", "stem", "circuit_raw", circuit_fields(F.col("circuit_raw")).alias("c"))
         .select("batch", "stem", "circuit_raw", "c.*")
     )
 
@@ -140,21 +136,65 @@ def amounts(tokens: Column, n_table: Column) -> Column:
     return F.filter(vals, lambda v: (v > 1.0) & ~((v == F.floor(v)) & (v >= 1) & (v <= n_table)))
 
 
-def _near(x: Column, target: Column, floor: float, rel: float) -> Column:
-    return F.abs(x - target) < F.greatest(F.lit(floor), target * rel)
-
+def _tolerance(target: Column, floor: float, rel: float) -> Column:
+    return F.greatest(F.lit(floor), target * rel)
+
+
+def _nearest(values: Column, ordered: Column, target: Column) -> Column:
+    """The value closest to ``target``, by binary search; of two equally close
+    ones the first in ``values``.  ``ordered`` holds the same values ascending
+    and without repeats."""
+    n = F.size(ordered)
+
+    def halve(range_: Column, _: Column) -> Column:
+        low, high = range_["low"], range_["high"]
+        middle = F.shiftright(low + high, 1)
+        below = F.get(ordered, middle) < target
+        return F.when(
+            low < high, F.struct(F.when(below, middle + 1).otherwise(low).alias("low"), F.when(below, high).otherwise(middle).alias("high"))
+        ).otherwise(range_)
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(n + 1)).cast("int"))
+    first_above = F.aggregate(steps, F.struct(F.lit(0).alias("low"), n.alias("high")), halve)["low"]
+
+    def closer(around: Column) -> Column:
+        below, above = around["below"], around["above"]
+        gap = (target - below) - (above - target)
+        earlier = F.array_position(values, below) < F.array_position(values, above)
+        return F.when(above.isNull() | (gap < 0) | ((gap == 0) & earlier), below).otherwise(F.coalesce(above, below))
+
+    # A list of one keeps the search from being repeated for every use of its result.
+    around = F.transform(F.array(first_above), lambda k: F.struct(F.when(k > 0, F.get(ordered, k - 1)).alias("below"), F.get(ordered, k).alias("above")))
+    return F.get(F.transform(around, lambda x: F.when(x["below"].isNull(), x["above"]).otherwise(closer(x))), 0)
+
+
+def _first_sum(ordered: Column, top: Column) -> Column:
+    """The first pair u <= v below the largest value that sums to it, with two
+    pointers: as u grows, the smallest v that is large enough falls."""
+    last = F.size(ordered) - 2
+    tolerance = _tolerance(top, 0.05, 0.001)
+
+    def excess(i: Column, j: Column) -> Column:
+        return F.get(ordered, i) + F.get(ordered, j) - top
+
+    def step(s: Column, _: Column) -> Column:
+        i, j = s["i"], s["j"]
+        partner = F.greatest(i, j)
+        hit = (partner <= last) & (F.abs(excess(i, partner)) < tolerance)
+        return (
+            F.when(s["hit"] | (i > last), s)
+            .when((j > i) & (excess(i, j - 1) > -tolerance), F.struct(i.alias("i"), (j - 1).alias("j"), F.lit(False).alias("hit")))
+            .when(hit, F.struct(i.alias("i"), partner.alias("j"), F.lit(True).alias("hit")))
+            .otherwise(F.struct((i + 1).alias("i"), j.alias("j"), F.lit(False).alias("hit")))
+        )
 
-def _nearest(values: Column, target: Column) -> Column:
-    """The value closest to ``target``; the earliest wins a tie."""
-    init = F.struct(F.lit(None).cast("double").alias("v"), F.lit(None).cast("double").alias("dist"))
+    start = F.struct(F.lit(0).alias("i"), (last + 1).alias("j"), F.lit(False).alias("hit"))
     return F.aggregate(
-        values,
-        init,
-        lambda acc, x: F.when(
-            acc["dist"].isNull() | (F.abs(x - target) < acc["dist"]),
-            F.struct(x.alias("v"), F.abs(x - target).alias("dist")),
-        ).otherwise(acc),
-    )["v"]
+        F.sequence(F.lit(0), 2 * F.size(ordered)),
+        start,
+        step,
+        lambda s: F.when(s["hit"], F.struct(F.get(ordered, s["i"]).alias("lo"), F.get(ordered, s["j"]).alias("hi"))),
+    )
 
 
 def with_tax(d: DataFrame, vals: str = "amounts") -> DataFrame:
@@ -166,55 +206,47 @@ def with_tax(d: DataFrame, vals: str = "amounts") -> DataFrame:
     3. with three or more distinct values, the first pair u <= v below the
        largest T with u + v near T;
     4. otherwise only the largest value, as total.
+
+    Values are searched in order, and a tier is tried only if the ones before
+    it found nothing.
     """
     rates = F.array(*[F.lit(r) for r in GST_RATES])
     d = d.withColumn("_u", pinned(F.array_sort(F.array_distinct(F.col(vals)))))
     a, u = F.col(vals), F.col("_u")
     n = F.size(u)
-    grid = F.flatten(F.transform(u, lambda x: F.transform(rates, lambda r: F.struct(x.alias("a"), r.alias("r")))))
-    d = d.withColumn("_grid", pinned(grid))
-    t1 = F.filter(
-        F.col("_grid"),
-        lambda c: F.exists(a, lambda x: _near(x, c["a"] * c["r"], 0.01, 0.005))
-        & F.exists(a, lambda x: _near(x, c["a"] + c["a"] * c["r"], 0.01, 0.005)),
-    )
-    d = d.withColumn("_t1", pinned(F.get(t1, 0)))
-    t2 = F.filter(
-        F.transform(
-            F.col("_grid"),
-            lambda c: F.struct(
-                c["a"].alias("a"),
-                F.when(F.exists(a, lambda x: _near(x, c["a"] * (1 + c["r"]), 0.01, 0.005)), _nearest(a, c["a"] * (1 + c["r"]))).alias("t"),
-            ),
-        ),
-        lambda c: c["t"].isNotNull() & (c["t"] != c["a"]),
-    )
-    d = d.withColumn("_t2", pinned(F.get(t2, 0)))
+
+    def near(target: Column) -> Column:
+        """The value nearest to ``target``, if it is near enough."""
+        found = F.transform(F.array(_nearest(a, u, target)), lambda v: F.when(F.abs(v - target) < _tolerance(target, 0.01, 0.005), v))
+        return F.get(found, 0)
+
+    def first_match(match) -> Column:
+        """The first amount and rate for which ``match`` gives a tax and total."""
+        tried = F.transform(u, lambda x: F.transform(rates, lambda r: F.struct(x.alias("a"), match(x, r).alias("m"))))
+        return F.get(F.filter(F.flatten(tried), lambda c: c["m"]["total"].isNotNull()), 0)
+
+    def with_tax_line(x: Column, r: Column) -> Column:
+        tax = near(x * r)
+        total = F.when(tax.isNotNull(), near(x * r + x))
+        return F.struct(tax.alias("tax"), total.alias("total"))
+
+    def total_only(x: Column, r: Column) -> Column:
+        total = near(x * (1 + r))
+        return F.struct(F.when(total != x, total).alias("total"))
+
+    t1, t2, t3 = F.col("_t1"), F.col("_t2"), F.col("_t3")
     top = F.get(u, n - 1)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
-            lambda i: F.transform(
-                F.sequence(i, F.greatest(n - 2, i)),
-                lambda j: F.struct(F.get(u, i).alias("lo"), F.get(u, j).alias("hi")),
-            ),
-        )
-    )
-    t3 = F.filter(pairs, lambda p: F.abs(p["lo"] + p["hi"] - top) < F.greatest(F.lit(0.05), top * 0.001))
-    d = d.withColumn("_t3", pinned(F.when(n >= 3, F.get(t3, 0))))
-    t1c, t2c, t3c = F.col("_t1"), F.col("_t2"), F.col("_t3")
-    g1 = t1c["a"] * t1c["r"]
-    tier = F.when(t1c.isNotNull(), 1).when(t2c.isNotNull(), 2).when(t3c.isNotNull(), 3).when(n > 0, 4)
-    d = d.withColumn("tax_tier", tier)
+    d = d.withColumn("_t1", pinned(first_match(with_tax_line)))
+    d = d.withColumn("_t2", pinned(F.when(t1.isNull(), first_match(total_only))))
+    d = d.withColumn("_t3", pinned(F.when(t1.isNull() & t2.isNull() & (n >= 3), _first_sum(u, top))))
+    tier = F.when(t1.isNotNull(), 1).when(t2.isNotNull(), 2).when(t3.isNotNull(), 3).when(n > 0, 4)
     return d.select(
         "*",
-        F.when(F.col("tax_tier") == 1, t1c["a"]).when(F.col("tax_tier") == 2, t2c["a"]).when(F.col("tax_tier") == 3, t3c["hi"]).alias("amount"),
-        F.when(F.col("tax_tier") == 1, _nearest(a, g1)).when(F.col("tax_tier") == 3, t3c["lo"]).alias("gst_amount"),
-        F.when(F.col("tax_tier") == 1, _nearest(a, g1 + t1c["a"]))
-        .when(F.col("tax_tier") == 2, t2c["t"])
-        .when(F.col("tax_tier").isin(3, 4), top)
-        .alias("total_amount"),
-    ).drop("_u", "_grid", "_t1", "_t2", "_t3")
+        F.coalesce(t1["a"], t2["a"], t3["hi"]).alias("amount"),
+        F.coalesce(t1["m"]["tax"], t3["lo"]).alias("gst_amount"),
+        F.coalesce(t1["m"]["total"], t2["m"]["total"], top).alias("total_amount"),
+        tier.alias("tax_tier"),
+    ).drop("_u", "_t1", "_t2", "_t3")
 
 
 def lines_from_segments(segs: DataFrame) -> DataFrame:
@@ -258,6 +290,49 @@ def lines_from_responses(responses: DataFrame, captures: DataFrame, catalog: Dat
     return lines.join(ids, ["batch", "stem"], "left")
 
 
+# ------------------------------------------------------------ current state
+
+
+def _response_age(batch: str = "batch", stem: str = "stem") -> Column:
+    """Orders responses by the time and number in their stem, then by batch."""
+    number = [F.get(F.split(stem, "_"), k).try_cast("bigint") for k in (0, 1)]
+    return F.struct(number[0].alias("at"), number[1].alias("n"), F.col(batch).alias("batch"), F.col(stem).alias("stem"))
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each indent's latest response; lines without an indent id are left out.
+
+    An indent that is captured again is replaced, never added to.
+    """
+    dated = lines.where("indent_id is not null")
+    latest = dated.groupBy("indent_id").agg(F.max(_response_age()).alias("r")).select("indent_id", "r.batch", "r.stem")
+    return dated.join(latest, ["indent_id", "batch", "stem"], "left_semi")
+
+
+IS_OPEN = "coalesce(remaining_qty > 0, false)"
+
+
+def indent_status(lines: DataFrame) -> DataFrame:
+    """Lines, open lines, next required date and total amount of every indent, by its latest response."""
+    due = F.when(F.expr(IS_OPEN), iso_date(F.col("required_date")))
+    return latest_lines(lines).groupBy("indent_id", "stem").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.expr(IS_OPEN)).alias("open_lines"),
+        F.min(due).alias("next_required_date"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
+def open_materials(lines: DataFrame) -> DataFrame:
+    """Open quantity per material and unit over all indents, by their latest responses."""
+    return latest_lines(lines).where(IS_OPEN).groupBy("circuit_system", "circuit_part_name", "uom").agg(
+        F.sum("remaining_qty").alias("open_qty"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("indent_id").alias("indents"),
+        F.min(iso_date(F.col("required_date"))).alias("next_required_date"),
+    )
+
+
 # -------------------------------------------------------------- list pages
 
 

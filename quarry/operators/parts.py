@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import rpc
+from quarry.functions.classify import DISPLAY_NAME_RE
+from quarry.functions.text import pinned, strip_ws
 from quarry.operators import captures as C
 from quarry.operators import catalogue as K
 from quarry.operators import decode as D
@@ -78,6 +81,26 @@ def part_segments(responses: DataFrame) -> DataFrame:
     return D.exploded_segments(d.withColumn("segs", segs), F.col("segs"), ["batch", "stem"])
 
 
+def part_counts(responses: DataFrame) -> DataFrame:
+    """How many parts each response holds: the display names that its tokens refer to.
+
+    Equals the number of part segments, without building them.
+    """
+    named = F.filter(
+        F.transform("table", lambda s, k: F.when(strip_ws(s).rlike(DISPLAY_NAME_RE), (k + 1).cast("bigint"))),
+        lambda k: k.isNotNull(),
+    )
+    used = F.transform(F.filter("tokens", lambda t: t["kind"] == "int"), lambda t: t["i"])
+    d = responses.withColumn("_named", pinned(F.array_intersect(named, used)))
+    names = F.array_distinct(F.transform("_named", lambda k: F.get("table", (k - 1).cast("int"))))
+    return d.select("batch", "stem", F.greatest(F.coalesce(F.size(names), F.lit(0)), F.lit(0)).alias("parts"))
+
+
+def may_hold_parts(payload: Column) -> Column:
+    """Whether a response can hold parts: its request asked for them or is unknown."""
+    return F.coalesce(rpc.payload_method(payload) == rpc.PARTS_METHOD, F.lit(True))
+
+
 def parts_from_segments(segs: DataFrame) -> DataFrame:
     ident = K.part_identity(F.col("name"))
     s = segs.select(
@@ -124,6 +147,8 @@ def parts_from_responses(responses: DataFrame, captures: DataFrame, catalog: Dat
 
 def extract_parts(captures: DataFrame, catalog: DataFrame, type_signature: str | None = None) -> DataFrame:
     """The whole parts job: decode, anchor, segment, extract and attach the
-    category path of each response's catalog entry."""
+    category path of each response's catalog entry.  Responses to requests
+    for anything but parts are left out before they are decoded."""
     kwargs = {"type_signature": type_signature} if type_signature else {}
-    return parts_from_responses(D.decoded_responses(captures, **kwargs), captures, catalog)
+    asked = captures.where(may_hold_parts(F.col("payload")))
+    return parts_from_responses(D.decoded_responses(asked, **kwargs), captures, catalog)

@@ -9,10 +9,11 @@ results in plain SQL over the input tables, for cross-checking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bills as B
+from quarry.operators import catalogue as K
 from quarry.session import work_dir
 from quarry.sources.objects import write_objects
 from quarry.sources.tables import METADATA_FIELDS, read_table
@@ -152,27 +153,57 @@ def merge_bill_manifest(
     )
 
 
-def bill_manifest_job(
-    spark: SparkSession, base: str, out: str | None = None, url_base: str = B.DEFAULT_URL_BASE
-) -> DataFrame:
-    """Scrape metadata, store valid PDFs, merge URLs and write the manifest (JSON)."""
-    out = out or work_dir(spark, "bill-manifest")
+def _write_manifest(spark: SparkSession, base: str, out: str, url_base: str) -> tuple[DataFrame, DataFrame]:
+    """Write metadata, PDFs, manifest and its counts under ``out``; return the manifest and the stored bills."""
     meta = bill_scrape_job(spark, base, out=f"{out}/metadata")
-    urls = store_blobs(spark, base, root=f"{out}/pdfs", url_base=url_base)
+    stored = store_blobs(spark, base, root=f"{out}/pdfs", url_base=url_base)
     manifest = B.merge_bill_manifest(
-        spark, meta, urls, read_table(spark, base, "prior_manifest"), None, url_base
+        spark, meta, stored, read_table(spark, base, "prior_manifest"), None, url_base
     )
-    manifest.write.mode("overwrite").json(f"{out}/manifest")
-    return spark.read.schema(manifest.schema).json(f"{out}/manifest")
-
-
-def manifest_counts(manifest: DataFrame) -> DataFrame:
-    """Rows in a manifest, rows with a URL, and rows with metadata."""
-    return manifest.agg(
+    # Counted while the rows are written, so the manifest is not read again for it.
+    counts = Observation("manifest")
+    manifest.observe(
+        counts,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("s3_url") != "").alias("with_url"),
         F.count_if(F.col("metadata").isNotNull()).alias("with_metadata"),
-    )
+    ).write.mode("overwrite").json(f"{out}/manifest")
+    spark.createDataFrame([counts.get]).write.mode("overwrite").json(f"{out}/manifest_counts")
+    return spark.read.schema(manifest.schema).json(f"{out}/manifest"), stored
+
+
+def bill_manifest_job(
+    spark: SparkSession, base: str, out: str | None = None, url_base: str = B.DEFAULT_URL_BASE
+) -> DataFrame:
+    """Scrape metadata, store valid PDFs, merge URLs and write the manifest
+    (JSON), with the number of its rows that have a URL and metadata."""
+    return _write_manifest(spark, base, out or work_dir(spark, "bill-manifest"), url_base)[0]
+
+
+def migration_report_job(
+    spark: SparkSession, base: str, out: str | None = None, url_base: str = B.DEFAULT_URL_BASE
+) -> DataFrame:
+    """Run the migration from downloads to manifest and report every stage."""
+    manifest, stored = _write_manifest(spark, base, out or work_dir(spark, "bill-migration"), url_base)
+    return B.migration_report(B.validate_blobs(read_table(spark, base, "pdf_attempts")), stored, manifest)
+
+
+def bill_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every known bill has a manifest URL and a whole stored PDF."""
+    return B.audit_bills(*[read_table(spark, base, t) for t in ("prior_manifest", "stored_objects", "failure_ledger")])
+
+
+def invoice_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """How often every supplier invoice was billed."""
+    return B.check_invoices(scraped_metadata(spark, base))
+
+
+def vendor_master_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One vendor directory from bills and card popups, written as Parquet to ``out``."""
+    out = out or work_dir(spark, "vendors")
+    offers = K.popup_offers(read_table(spark, base, "cards"))
+    B.vendor_directory(scraped_metadata(spark, base), offers).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def bill_download_job(

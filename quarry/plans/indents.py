@@ -138,6 +138,18 @@ def indent_lines_job(spark: SparkSession, base: str, out: str | None = None) ->
     return lines
 
 
+def indent_status_job(spark: SparkSession, base: str) -> DataFrame:
+    """The current state of every indent."""
+    return I.indent_status(extract_indent_lines(spark, base))
+
+
+def open_materials_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """What indents still wait for, written as Parquet to ``out``."""
+    out = out or work_dir(spark, "open-materials")
+    I.open_materials(extract_indent_lines(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def indent_load_job(spark: SparkSession, base: str, target: str | None = None, mode: str = "recreate") -> DataFrame:
     """Bundled indent lines conformed and loaded into the typed indent table
     with import id, load time, source file and leftover keys."""
@@ -163,15 +175,15 @@ WITH m AS (
   SELECT *, string_split(circuit_raw, '#~#') AS f FROM l WHERE len(string_split(circuit_raw, '#~#')) - 1 >= 4
 )
 SELECT batch, stem, circuit_raw,
-       nullif(f[1], '') AS circuit_system,
-       nullif(f[2], '') AS circuit_part_name,
-       nullif(f[3], '') AS supply_type,
+       nullif(regexp_replace(f[1], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS circuit_system,
+       nullif(regexp_replace(f[2], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS circuit_part_name,
+       nullif(regexp_replace(f[3], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS supply_type,
        CASE WHEN regexp_full_match(trim(f[6]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN CAST(trim(f[6]) AS DOUBLE) END AS indent_qty,
        CASE WHEN regexp_full_match(trim(f[7]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN CAST(trim(f[7]) AS DOUBLE) END AS approved_qty,
        CASE WHEN regexp_full_match(trim(f[8]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN CAST(trim(f[8]) AS DOUBLE) END AS dispatched_qty,
        CASE WHEN regexp_full_match(trim(f[9]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN CAST(trim(f[9]) AS DOUBLE) END AS remaining_qty,
-       nullif(f[11], '') AS remarks,
-       nullif(f[12], '') AS indent_date,
-       nullif(f[13], '') AS required_date
+       nullif(regexp_replace(f[11], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS remarks,
+       nullif(regexp_replace(f[12], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS indent_date,
+       nullif(regexp_replace(f[13], '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS required_date
 FROM c
 """

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from quarry.functions import rpc
 from quarry.functions.ranking import number_sorted
 from quarry.operators import audit as A
+from quarry.operators import captures as C
 from quarry.operators import catalogue as K
 from quarry.operators import decode as D
 from quarry.operators import parts as P
 from quarry.session import work_dir
 from quarry.sources import records as R
+from quarry.sources.keyed import merge_keyed
 from quarry.sources.tables import read_table
 
 PROFILE_OF_METHOD = {rpc.PARTS_METHOD: "parts", rpc.DETAIL_METHOD: "detail", rpc.LIST_METHOD: "list"}
@@ -156,7 +158,7 @@ def extract_parts(spark: SparkSession, base: str) -> DataFrame:
     """One part row per display-name anchor of every parts response, with
     identity, prices, quantity, vendors, images, location, creator and the
     category path of the response's catalog entry."""
-    return P.parts_from_responses(_responses(spark, base), read_table(spark, base, "captures"), _catalog(spark, base))
+    return P.extract_parts(_captures(spark, base), _catalog(spark, base))
 
 
 def pattern_gap(spark: SparkSession, base: str) -> DataFrame:
@@ -171,6 +173,17 @@ def pattern_gap(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ audit and merge
 
 
+def _earlier(spark: SparkSession, base: str) -> DataFrame:
+    """Parts of earlier final bundles, the highest merge tier."""
+    missing = {"specifications": F.create_map().cast("map<string,string>")}
+    return read_table(spark, base, "prior_parts").select(
+        F.lit(A.TIER_FINAL).alias("tier"),
+        "file",
+        F.struct(F.lit("").alias("stem"), F.col("pos").cast("int").alias("seq")).alias("seq"),
+        *[missing.get(c, F.col(c)).alias(c) for c in P.PART_COLUMNS],
+    )
+
+
 def _tiered(parts: DataFrame) -> DataFrame:
     """Parts with merge tier (batch or gap run), file and position."""
     return parts.select(
@@ -185,9 +198,8 @@ def coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Categories of the collection batches parsed below 70% of their
     advertised part count, with a gap of at least five parts.  Gap-fill
     batches are filtered out before decoding, at the scan."""
-    caps = read_table(spark, base, "captures").where(~A.is_gap_batch(F.col("batch")))
-    parts = P.parts_from_responses(D.decoded_responses(caps), caps, _catalog(spark, base))
-    return A.coverage_gaps(_catalog(spark, base), parts)
+    caps = _captures(spark, base).where(~A.is_gap_batch(F.col("batch")) & P.may_hold_parts(F.col("payload")))
+    return A.coverage_gaps(_catalog(spark, base), P.part_counts(D.decoded_responses(caps)))
 
 
 def gap_report(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
@@ -202,9 +214,9 @@ def remaining_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_by_priority(spark: SparkSession, base: str) -> DataFrame:
-    """One part per non-empty id: batch runs before gap runs, then batch
-    name, then position."""
-    return A.merge_by_priority(_tiered(extract_parts(spark, base)))
+    """One part per non-empty id: earlier final bundles before batch runs
+    before gap runs, then file or batch name, then position."""
+    return A.merge_by_priority(_earlier(spark, base).unionByName(_tiered(extract_parts(spark, base))))
 
 
 def merge_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -270,27 +282,59 @@ def conform_records(spark: SparkSession, base: str) -> DataFrame:
     return R.conform_records(R.scan_bundles(spark, [f"{out}/bundles"]))
 
 
-def parts_gap_fill_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Audit coverage, write the gap manifest and the remaining work list,
-    then merge batch and gap extractions into one deduplicated parts table
-    (Parquet) and a merged bundle; returns the merged parts."""
+def parts_gap_fill_job(spark: SparkSession, base: str, out: str | None = None, table: str | None = None) -> DataFrame:
+    """Audit coverage, write the gap manifest, its members and the remaining
+    work list, then merge the extracted parts into the final parts table.
+
+    ``table`` holds one part per id over all runs and is created from the
+    earlier final bundles at first. Only the parts of it that gain or change
+    an id are rewritten, so a second run over the same captures changes
+    nothing. Returns the merged parts, also written as a bundle."""
     out = out or work_dir(spark, "parts-gap-fill")
-    parts = extract_parts(spark, base)
-    parts.write.mode("overwrite").parquet(f"{out}/parts")
+    table = table or f"{out}/merged"
+    extract_parts(spark, base).write.mode("overwrite").parquet(f"{out}/parts")
     parts = spark.read.parquet(f"{out}/parts")
-    gaps = A.coverage_gaps(_catalog(spark, base), parts)
+    counts = parts.groupBy("batch", "stem").agg(F.count(F.lit(1)).alias("parts"))
+    gaps = A.coverage_gaps(_catalog(spark, base), counts)
     gaps.write.mode("overwrite").json(f"{out}/gap_manifest")
     gaps = spark.read.schema(gaps.schema).json(f"{out}/gap_manifest")
+    A.gap_members(gaps, _catalog(spark, base)).write.mode("overwrite").json(f"{out}/gap_members")
     A.remaining_gaps(gaps, _catalog(spark, base), read_table(spark, base, "tiles")).write.mode("overwrite").json(
         f"{out}/remaining"
     )
-    merged = A.merge_by_priority(_tiered(parts))
-    merged.write.mode("overwrite").parquet(f"{out}/merged")
-    merged = spark.read.parquet(f"{out}/merged")
+    for rows in (_earlier(spark, base), _tiered(parts)):
+        merged = merge_keyed(rows.where("id != ''"), table, ["id"], ["tier", "file", "seq"])
     R.write_records(merged.drop("tier", "file", "seq"), f"{out}/merged_bundle", "bundle", doc_keys=(), order=("id",))
     return merged
 
 
+def parts_refresh_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Put good replays into the capture table, extract their parts again and
+    report what changed. Writes the refreshed captures and the new parts table
+    under ``out``; only refreshed responses are decoded a second time."""
+    out = out or work_dir(spark, "parts-refresh")
+    captures = _captures(spark, base)
+    C.refresh_captures(captures, read_table(spark, base, "replays")).write.mode("overwrite").parquet(f"{out}/captures")
+    renewed = spark.read.parquet(f"{out}/captures").where("ok")
+    extract_parts(spark, base).write.mode("overwrite").parquet(f"{out}/old_parts")
+    old = spark.read.parquet(f"{out}/old_parts")
+    kept = old.join(renewed.select("batch", "stem"), ["batch", "stem"], "left_anti")
+    kept.unionByName(P.extract_parts(renewed, _catalog(spark, base))).write.mode("overwrite").parquet(f"{out}/parts")
+    return A.changed_parts(old, spark.read.parquet(f"{out}/parts"))
+
+
+def catalogue_check_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Which advertised categories are complete, partly collected or never
+    captured; those to collect again are also written to ``out``."""
+    out = out or work_dir(spark, "catalogue-check")
+    columns = ["id", "category_path"]
+    parts = read_table(spark, base, "prior_parts").select(*columns).union(extract_parts(spark, base).select(*columns))
+    A.check_catalogue(read_table(spark, base, "tiles"), _catalog(spark, base), parts).write.mode("overwrite").parquet(f"{out}/check")
+    checked = spark.read.parquet(f"{out}/check")
+    checked.where("state != 'complete'").write.mode("overwrite").json(f"{out}/to_collect")
+    return checked
+
+
 def parts_table_load(spark: SparkSession, base: str, target: str | None = None, mode: str = "recreate") -> DataFrame:
     """Merged parts conformed and loaded into the typed parts table with
     surrogate import ids, load time, source file and leftover keys."""

@@ -40,6 +40,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state grows with the feed, so it is kept on disk rather than in the heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if master and master.startswith("local"):
         # Plans of the decode jobs carry large expression trees; the default

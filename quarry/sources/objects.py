@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 _INDEX_SCHEMA = "key string, size bigint"
 
 
+def object_root(root: str) -> str:
+    """``root`` as pyarrow names it: a plain path for local files, and ``s3`` for Hadoop's names of that store."""
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        return "/" + rest.lstrip("/")
+    return f"s3:{rest}" if scheme in ("s3a", "s3n") else root
+
+
 def write_objects(
     spark: SparkSession,
     df: DataFrame,
@@ -22,6 +30,8 @@ def write_objects(
 ) -> DataFrame:
     """Write ``content_col`` of every row to ``root/<key_col>``; return (key, size)."""
 
+    where = object_root(root)
+
     def write_batches(batches):
         # Self-contained so that it ships to executors by value.
         import uuid as _uuid
@@ -29,9 +39,6 @@ def write_objects(
         import pyarrow as _pa
         from pyarrow import fs as _fs
 
-        where = root
-        if where.startswith("file:"):
-            where = "/" + where[len("file:"):].lstrip("/")
         if "://" in where:
             filesystem, base = _fs.FileSystem.from_uri(where)
         else:

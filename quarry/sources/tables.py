@@ -50,6 +50,11 @@ SCHEMAS: dict[str, str] = {
     "failure_ledger": "type string, bill_id bigint, error string, timestamp string",
     "bill_journal": "line_no bigint, line string",
     "pages": "page_id bigint, url string, html string",
+    "prior_parts": (
+        "file string, pos bigint, id string, display_name string, brand string, model string, "
+        "price_last_purchase double, price_market double, purchase_qty int, vendor_count int, images array<string>, "
+        "vendors array<string>, location string, category_path array<string>, created_by string"
+    ),
 }
 
 

@@ -1,33 +1,20 @@
 """Incremental jobs: bill page snapshots and browser traffic as streams.
 
-Both feeds have no event time, so there are no watermarks or windows.  Each
-micro-batch is written to its own ``batch_id=N`` folder with overwrite, so a
-batch that is replayed after a failure rewrites the same folder.  Progress lives in the
-checkpoint folder, so a restarted query resumes where it stopped.
+Neither feed has an event time, so there are no watermarks or windows.
+Progress lives in the checkpoint folder, so a restarted query resumes where it
+stopped. A batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from quarry.operators import bills as B
 from quarry.operators import captures as C
 from quarry.operators import parts as P
-from quarry.sources.tables import SCHEMAS
-
-
-def _emitted(spark: SparkSession, sink: str, batch_id: int, cols: list[str]) -> DataFrame | None:
-    """Key columns of rows written by batches before ``batch_id``, or None
-    before the first batch has been written."""
-    try:
-        prior = spark.read.parquet(sink)
-    except AnalysisException:
-        return None
-    if "batch_id" not in prior.columns:
-        return None
-    return prior.where(F.col("batch_id") < batch_id).select(*cols)
+from quarry.sources.keyed import merge_keyed, read_keyed
+from quarry.sources.tables import SCHEMAS, read_table
 
 
 def _table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,26 +28,24 @@ def _table_stream(spark: SparkSession, base: str, name: str, files_per_batch: in
 
 
 def stream_bills(
-    spark: SparkSession, base: str, sink: str, checkpoint: str, trigger_once: bool = True, files_per_batch: int | None = None
+    spark: SparkSession, base: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parse bill page snapshots as they arrive and return each bill once.
+    """Parse bill page snapshots as they arrive into a table with one row per bill.
 
-    Every micro-batch appends its own first sighting of each (type, bill_id)
-    to ``sink`` and reads nothing that earlier batches wrote. The returned
-    table takes the smallest round, then block, over all sightings, so files
-    may arrive in any order.
+    ``table`` keeps, per (type, bill_id), the sighting of the smallest round,
+    then block, whatever the order of arrival. Each batch rewrites only the
+    parts of the table in which a bill is new or seen earlier than before.
+    Returns the bills after all waiting input.
     """
-    pages = _table_stream(spark, base, "bill_pages", files_per_batch)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bills = B.extract_bills(batch)
-        first = bills.groupBy("type", "bill_id").agg(F.min_by(F.struct(*bills.columns), F.struct("round", "block_no")).alias("b"))
-        first.select("b.*").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_keyed(B.extract_bills(batch), table, ["type", "bill_id"], ["round", "block_no"])
 
-    q = pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if trigger_once else q
-    q.start().awaitTermination()
-    return B.first_sighting(spark.read.parquet(sink))
+    stream = _table_stream(spark, base, "bill_pages", files_per_batch).writeStream.foreachBatch(merge)
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    none = B.extract_bills(spark.createDataFrame([], SCHEMAS["bill_pages"]))
+    stored = read_keyed(none, table)
+    return (none if stored is None else stored).select(*B.BILL_COLUMNS)
 
 
 def stream_captures(
@@ -68,39 +53,29 @@ def stream_captures(
 ) -> DataFrame:
     """Add arriving browser traffic to the capture catalog and the parts table.
 
-    Per micro-batch: keep successful RPC calls of wanted methods, drop
-    (run, ord) pairs already catalogued, number new stems after the last
-    number used for their run, append them to ``sink/catalog``, then decode
-    the new responses and append their parts to ``sink/parts``.  Returns
-    the catalog after the stream has drained.
+    Keeps successful RPC calls of wanted methods. Calls whose request an
+    earlier run captured, by ``captures`` or ``capture_catalog``, are left out.
+    Spark's streaming state remembers each (run, ord), so copies of a call are
+    dropped over all batches and restarts, and no batch reads what earlier ones
+    wrote. New calls go to ``sink/catalog`` and their parts to ``sink/parts``.
+    Returns all new calls after the waiting input.
     """
-    traffic = _table_stream(spark, base, "traffic", files_per_batch)
-    cat_sink, parts_sink = f"{sink}/catalog", f"{sink}/parts"
+    known = read_table(spark, base, "captures").select("payload").union(
+        read_table(spark, base, "capture_catalog").select("payload")
+    )
+    calls = C.wanted_calls(_table_stream(spark, base, "traffic", files_per_batch))
+    calls = C.capture_rows(calls.join(known, "payload", "left_anti").dropDuplicates(["run", "ord"]), F.col("ord"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = C.filter_captures(batch)
-        seen = _emitted(batch.sparkSession, cat_sink, batch_id, ["run", "ord", "stem"])
-        n = F.element_at(F.split("stem", "_"), -1).cast("bigint")
-        if seen is not None:
-            kept = kept.join(seen.select("run", "ord"), ["run", "ord"], "left_anti")
-            last = seen.groupBy("run").agg(F.max(F.element_at(F.split("stem", "_"), -1).cast("bigint")).alias("_last"))
-            kept = (
-                kept.join(last, "run", "left")
-                .withColumn(
-                    "stem",
-                    F.concat(F.element_at(F.split("stem", "_"), 1), F.lit("_"), (n + F.coalesce("_last", F.lit(0))).cast("string")),
-                )
-                .drop("_last")
-            )
-        kept.write.mode("overwrite").parquet(f"{cat_sink}/batch_id={batch_id}")
-        written = batch.sparkSession.read.parquet(f"{cat_sink}/batch_id={batch_id}")
-        caps = written.select(F.col("run").alias("batch"), "stem", F.lit(None).cast("string").alias("payload"), "body")
-        cat = written.select(
-            F.col("run").alias("batch"), "ord", F.col("stem").alias("dump"), "folder", "category", F.lit(None).cast("string").alias("indent_id"),
-            "method", "entity_id",
-        )
-        P.extract_parts(caps, cat).write.mode("overwrite").parquet(f"{parts_sink}/batch_id={batch_id}")
-
-    q = traffic.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    q.start().awaitTermination()
-    return spark.read.parquet(cat_sink).drop("batch_id")
+        written = f"{sink}/catalog/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
+        rows = batch.sparkSession.read.parquet(written).withColumn("batch", F.col("run"))
+        # The requests are known to be wanted, so the bodies alone are decoded.
+        asked_parts = rows.where(F.col("method") == C.rpc.PARTS_METHOD)
+        bodies = asked_parts.select("batch", "stem", F.lit(None).cast("string").alias("payload"), "body")
+        entries = rows.withColumn("dump", F.col("stem")).withColumn("indent_id", F.lit(None).cast("string"))
+        P.extract_parts(bodies, entries).write.mode("overwrite").parquet(f"{sink}/parts/batch_id={batch_id}")
+
+    stream = calls.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(calls.schema).parquet(f"{sink}/catalog")

@@ -8,7 +8,7 @@ from quarry.operators import indents as I
 
 
 def test_circuit_fields_positions_and_blanks(spark):
-    raw = "BMS#~#HDPE Elbow#~#SUPPLY_ONLY#~#0#~#3#~#34#~#23#~#x#~#27#~#0#~# #~#2024-09-01"
+    raw = " BMS #~#HDPE Elbow#~#SUPPLY_ONLY#~#0#~#3#~#34#~#23#~#x#~#27#~#0#~# #~# 2024-09-01"
     row = spark.createDataFrame([(raw,)], "raw string").select(I.circuit_fields(F.col("raw")).alias("c")).first().c
     assert row.circuit_system == "BMS"
     assert row.supply_type == "SUPPLY_ONLY"
