@@ -25,8 +25,14 @@ def decoded_responses(
     captures: DataFrame, type_signature: str = gwt.TYPE_SIGNATURE, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """(batch, stem, payload, error, tokens, table, tail) per captured response,
-    plus the ``keep`` columns of ``captures``."""
-    d = gwt.decode(captures.select("batch", "stem", "payload", "body", *keep), "body", "_d", type_signature)
+    plus the ``keep`` columns of ``captures``.
+
+    The raw bodies are hashed on (batch, stem) first. What is extracted from
+    them is joined to the catalog on these columns and is larger than they are.
+    It also spreads a row group, which a scan can't split, over many tasks.
+    """
+    raw = captures.select("batch", "stem", "payload", "body", *keep).repartition("batch", "stem")
+    d = gwt.decode(raw, "body", "_d", type_signature)
     return d.select(
         "batch",
         "stem",
