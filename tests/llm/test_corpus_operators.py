@@ -250,16 +250,15 @@ def test_an_original_joins_copies_that_differ_from_each_other(spark):
 
 
 def test_similar_texts_meet_inside_a_group_of_others(spark):
-    """Two similar texts in the middle of a group whose other members share only a passage."""
-    rng = np.random.default_rng(6)
-    texts = [rng.integers(0, 1 << 60, 200).astype(np.uint64) for _ in range(150)]
-    texts[70] = np.where(rng.random(200) < 0.1, np.uint64(5), texts[30])
-    counts = [np.int64(200).tobytes() + np.bincount((t % np.uint64(256)).astype(int), minlength=256).astype(np.uint8).tobytes() for t in texts]
-    one_block, classes = np.zeros(150, np.int64), np.arange(150)
-    assert (30 << 32) + 70 in near_duplicates.possible_pairs(counts, classes, one_block)
-    assert len(near_duplicates.possible_pairs(counts, classes, one_block)) < 20
-    assert (30 << 32) + 70 in near_duplicates.possible_pairs(counts, classes, np.arange(150) // 50)
-    assert not len(near_duplicates.possible_pairs(counts, one_block, one_block))
+    """Similar pairs among texts that share most of their sketches, but too few words to be similar."""
+    rng, passage = random.Random(6), prose(600, 140)
+    texts = [" ".join(passage + prose(700 + k, 60)) for k in range(150)]
+    pairs = {30 + k: 70 + k for k in range(12)}
+    for first, second in pairs.items():
+        texts[second] = " ".join("new" if rng.random() < 0.1 else w for w in texts[first].split())
+    found = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    partners = {second: first for first, second in pairs.items()}
+    assert {r["doc_id"]: r["class_id"] for r in found} == {k: partners.get(k, k) for k in range(150)}
 
 
 def test_token_table_equals_the_tokenizer(odd_documents):
