@@ -59,7 +59,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     them. Where nothing can be learnt (one label only, or no word that goes
     with it), the share of toxic rows becomes the score of every text.
 
-    The sample is drawn from the ids, so only its own texts are shuffled.
+    The sample is drawn from the ids, so only its own texts are shuffled. Of its
+    terms, the model keeps the ``KEPT_FEATURES // 4`` that go with one label most.
     """
     known = materialise(
         labels.where("toxic in (0, 1)")
