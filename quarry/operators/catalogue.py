@@ -391,3 +391,31 @@ def with_folder_tiles(cards: DataFrame, tiles: DataFrame) -> DataFrame:
     counted = profile_tiles(tiles).select("run", "pos", "expected").join(folder_paths(tiles), ["run", "pos"])
     per_folder = counted.groupBy("run", "folder_path").agg(F.min_by("expected", "pos").alias("folder_expected"))
     return cards.join(per_folder, ["run", "folder_path"], "left")
+
+
+def cross_reference(parts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Extracted parts joined with rendered cards on the display name: images
+    and extracted prices beside the rendered price and the vendor popup.
+
+    Of each name, the first part by batch, stem and position and the first card
+    by run and position count. Names found on one side only stay.
+    """
+    part = parts.groupBy("display_name").agg(
+        F.min_by(F.struct("id", "images", "price_last_purchase", "price_market", "category_path"), F.struct("batch", "stem", "seq")).alias("p")
+    )
+    card = part_cards(cards).where("part_name is not null").groupBy(F.col("part_name").alias("display_name")).agg(
+        F.min_by(F.struct("folder_path", "last_purchase_price", "vendors"), F.struct("run", "pos")).alias("c")
+    )
+    return part.join(card, "display_name", "full_outer").select(
+        "display_name",
+        "p.id",
+        "p.images",
+        F.col("p.price_last_purchase").alias("rpc_last_purchase"),
+        F.col("p.price_market").alias("rpc_market"),
+        "p.category_path",
+        "c.folder_path",
+        F.col("c.last_purchase_price").alias("card_last_purchase"),
+        "c.vendors",
+        F.col("p").isNotNull().alias("in_rpc"),
+        F.col("c").isNotNull().alias("in_cards"),
+    )

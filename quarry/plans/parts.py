@@ -380,26 +380,5 @@ def write_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_reference(spark: SparkSession, base: str) -> DataFrame:
-    """RPC-extracted parts joined with the first rendered card of the same
-    display name: images and RPC prices beside rendered prices and the
-    vendor popup."""
-    parts = extract_parts(spark, base).groupBy("display_name").agg(
-        F.min_by(F.struct("id", "images", "price_last_purchase", "price_market", "category_path"), F.struct("batch", "stem", "seq")).alias("p")
-    )
-    cards = K.part_cards(read_table(spark, base, "cards"))
-    card = cards.where(F.col("part_name").isNotNull()).groupBy(F.col("part_name").alias("display_name")).agg(
-        F.min_by(F.struct(*[c for c in cards.columns if c != "part_name"]), F.struct("run", "pos")).alias("c")
-    )
-    return parts.join(card, "display_name", "full_outer").select(
-        "display_name",
-        F.col("p.id").alias("id"),
-        F.col("p.images").alias("images"),
-        F.col("p.price_last_purchase").alias("rpc_last_purchase"),
-        F.col("p.price_market").alias("rpc_market"),
-        F.col("p.category_path").alias("category_path"),
-        F.col("c.folder_path").alias("folder_path"),
-        F.col("c.last_purchase_price").alias("card_last_purchase"),
-        F.col("c.vendors").alias("vendors"),
-        F.col("p").isNotNull().alias("in_rpc"),
-        F.col("c").isNotNull().alias("in_cards"),
-    )
+    """RPC-extracted parts beside the first rendered card of the same display name."""
+    return K.cross_reference(extract_parts(spark, base), read_table(spark, base, "cards"))
