@@ -81,9 +81,9 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, bits:
     product of the original vectors in double precision; ties go to the smaller
     vec_id. A query never finds its own row.
 
-    Vectors that are null or zero, hold null or non-finite components, or differ
-    from the most common dimension take no part. With fewer than k candidates
-    a query finds them all. Rows that repeat a vec_id count once.
+    Vectors that are null or zero, or hold null or non-finite components, take
+    no part. A query meets only vectors of its own dimension. With fewer than k
+    candidates it finds them all. Rows that repeat a vec_id count once.
 
     Equal vectors are searched once. Of each group only the k + 1 smallest ids
     can be among the nearest, so larger groups cost no more. Queries and
@@ -95,8 +95,6 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, bits:
     usable = embeddings.where(finite & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
-    common = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    usable = usable.where(F.size("vector") == (common["size"] if common else 0))
     order = Window.partitionBy("vector").orderBy("vec_id")
     groups = materialise(
         usable.select("vector", "vec_id")
@@ -122,6 +120,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, bits:
         return df.select(
             "first",
             "vector",
+            F.size("vector").alias("dimension"),
             F.pmod(F.xxhash64("first"), F.lit(own_blocks)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
         )
@@ -129,8 +128,8 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, bits:
     # One more than k, as the query's own row may be among them.
     pairs = (
         dealt(wanted, "q", query_blocks, "v", vector_blocks)
-        .groupBy("q", "v")
-        .cogroup(dealt(groups, "v", vector_blocks, "q", query_blocks).groupBy("q", "v"))
+        .groupBy("dimension", "q", "v")
+        .cogroup(dealt(groups, "v", vector_blocks, "q", query_blocks).groupBy("dimension", "q", "v"))
         .applyInPandas(lambda a, b: _search(a, b, k + 1, bits), "query long, found long, score double")
     )
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "found")

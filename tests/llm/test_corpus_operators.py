@@ -83,9 +83,10 @@ def test_vector_search_against_brute_force(spark):
     vectors = rng.standard_normal((600, 24)) * rng.uniform(0.5, 2, (600, 1))
     vectors[100:160] = vectors[100]  # one common vector
     rows = [(i, [float(x) for x in v], i) for i, v in enumerate(vectors)]
-    rows += [(900, None, 0), (901, [0.0] * 24, 0), (902, [float("nan")] + [1.0] * 23, 0), (903, [1.0], 0)]
+    rows += [(900, None, 0), (901, [0.0] * 24, 0), (902, [float("nan")] + [1.0] * 23, 0), (903, [2.0], 0), (960, [3.0], 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int")
     found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5).toPandas()
+    assert [tuple(r) for r in found[found["query_id"] >= 900].to_numpy()] == [(960, 1, 903, 6.0)]
     hits = 0
     for query in range(0, 600, 20):
         scores = (vectors * vectors[query]).sum(axis=1)
@@ -322,6 +323,23 @@ def test_contamination_is_exact_containment(spark, odd_documents):
     assert contamination.find_contamination(odd_documents, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_must_occur_whole(spark):
+    items = [(1, "Grolk snarv, TIV!"), (2, "a b c d"), (3, "two words"), (4, "one two three four five"), (5, "")]
+    texts = ["x grolk snarv tiv y", "grolk snarv", "a b c", "z a-b c d", "two words", "grolk snarv tiv", "one two three four", "Grolk snarv x tiv"]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.find_contamination(documents(spark, texts), bench).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (3, 2, 1, 1.0), (5, 1, 1, 1.0)]
+
+
+def test_items_that_a_document_holds_in_part(spark):
+    """The share of an item's runs is exact on both sides of the threshold."""
+    item = prose(77, 104)  # 100 runs of five words
+    texts = [" ".join(prose(78, 500) + item[:n] + prose(79, 500)) for n in (104, 94, 84, 83, 60)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = contamination.find_contamination(documents(spark, texts), bench).orderBy("doc_id").collect()
+    assert [(r["doc_id"], round(r["containment"], 9)) for r in found] == [(0, 1.0), (1, 0.9), (2, 0.8)]
+
+
 def test_toxicity_learns_held_out_rows(spark, odd_documents):
     # "grolk" and "snarv" are made-up insults.
     rows = []
