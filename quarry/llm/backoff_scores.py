@@ -1,58 +1,70 @@
 """Stupid-backoff language-model scores from the corpus's own n-gram counts.
 
-Documents are dealt into blocks of bounded size. Each block sends the hashes
-of its distinct n-grams to the count tables, which are partitioned by hash and
-add up the counts of all blocks. The totals are joined back to the n-grams of
-each block, scored, and summed per document. A frequent n-gram costs one entry
-per block, so no word or phrase can fill a partition.
+Every text is exploded into its n-grams, hashed to 64 bits. A count table,
+partitioned by hash, adds them up over the corpus. The n-grams are joined to it
+again, and what was found is scored and summed per text. Equal texts are
+exploded once and counted as often as they occur.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import materialise
-from quarry.llm.wordhash import hash_words, ngrams
+from quarry.llm.wordhash import hash_words, mix, ngrams
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_CHARS = 8_000_000
+SLICE_CHARS = 1_000_000  # characters exploded at once, or one longer text
+WORD = r"[^\x00-/:-@\[-`{-\x7f]+"  # a word as ``hash_words`` sees it
+GRAMS = "id long, copies long, start int, n int, gram long, own int"
 
 
-def _grams(texts: list[str], order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The document of each word, and per n from 1 to ``order`` the n-grams and their last words."""
-    words, starts = hash_words(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-    hashes, ends = [], []
-    for n in range(1, order + 1):
-        last = np.arange(n - 1, len(words))
-        inside = owner[last] == owner[last - n + 1]
-        hashes.append(ngrams(words, n)[inside])
-        ends.append(last[inside])
-    return owner, hashes, ends
+def _slices(texts: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Consecutive rows of about ``SLICE_CHARS`` characters."""
+    part = texts["text"].str.len().cumsum() // SLICE_CHARS
+    return (rows for _, rows in texts.groupby(part.to_numpy()))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit values with equal bytes together, which compress well in shuffles."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
-
-
-def _cuts(values: np.ndarray, parts: int) -> np.ndarray:
-    """Where each of ``parts`` equal hash ranges begins in sorted hashes."""
-    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(values, edges), [len(values)]]).astype(np.int64)
+def explode_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """One row per n-gram of 1 to ``order`` words in each text.
 
+    ``start`` is the place of its first word and ``own`` how often the text holds it.
+    """
 
-def score_documents(documents: DataFrame, order: int = ORDER, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in (rows for batch in batches for rows in _slices(batch)):
+            words, begins = hash_words(list(rows["text"]))
+            owner = np.repeat(np.arange(len(rows)), np.diff(begins))
+            for n in range(1, order + 1):
+                at = np.arange(max(0, len(words) - n + 1))
+                inside = owner[at] == owner[at + n - 1]
+                at, grams = at[inside], ngrams(words, n)[inside]
+                own = owner[at]
+                _, same, counts = np.unique(
+                    mix(grams ^ mix(own.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True
+                )
+                yield pd.DataFrame(
+                    {
+                        "id": rows["id"].to_numpy()[own],
+                        "copies": rows["copies"].to_numpy()[own],
+                        "start": (at - begins[own]).astype(np.int32),
+                        "n": np.full(len(at), n, np.int32),
+                        "gram": grams.view(np.int64),
+                        "own": counts[same].astype(np.int32),
+                    }
+                )
+
+    return texts.select("id", "copies", "text").mapInPandas(explode, GRAMS)
+
+
+def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
     """Score every document by how well the other documents predict its words.
 
     Reads ``doc_id`` and ``text``; other columns play no part. Returns one row
@@ -66,75 +78,59 @@ def score_documents(documents: DataFrame, order: int = ORDER, block_chars: int =
     counts, so that it cannot vouch for itself; exact copies vouch for each
     other. A word unknown elsewhere counts as seen half a time. A null or
     empty text has no words, a log_score of 0 and a null mean.
+
+    A frequent n-gram is combined before the counts are shuffled. Where its
+    occurrences fill a partition of the join, Spark splits that partition,
+    which needs both sides to be plain shuffles: hence the written count table.
     """
-    bodies = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chars = bodies.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    parts = math.ceil(chars / block_chars)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block")
-    blocks = bodies.select(block, F.col("doc_id").cast("string"), "text")
-
-    def send(docs: pd.DataFrame) -> pd.DataFrame:
-        _, hashes, _ = _grams(list(docs["text"]), order)
-        rows = []
-        for n, found in enumerate(hashes, 1):
-            distinct, counts = np.unique(found, return_counts=True)
-            cuts = _cuts(distinct, parts)
-            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                steps = np.diff(distinct[a:b], prepend=np.uint64(0))
-                rows.append((docs["block"].iat[0], n, part, _planes(steps), counts[a:b].astype(np.int32).tobytes()))
-        return pd.DataFrame(rows, columns=["block", "n", "part", "grams", "counts"])
-
-    def total(sent: pd.DataFrame) -> pd.DataFrame:
-        grams = [np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in sent["grams"]]
-        counts = np.concatenate([np.frombuffer(x, np.int32) for x in sent["counts"]])
-        table, place = np.unique(np.concatenate(grams), return_inverse=True)
-        totals = np.bincount(place, counts, len(table)).astype(np.int64)[place]
-        ends = np.cumsum([0, *map(len, grams)])
-        return sent[["block", "n", "part"]].assign(totals=[_planes(totals[a:b]) for a, b in zip(ends, ends[1:])])
-
-    def score(docs: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        owner, hashes, ends = _grams(list(docs["text"]), order)
-        logs = np.full(len(owner), math.log(0.5 * BACKOFF ** (order - 1)))
-        level = np.zeros(len(owner), np.int64)
-        context = np.ones(len(owner), np.int64)
-        for n, (found, last) in enumerate(zip(hashes, ends), 1):
-            parted = sums[sums["n"] == n].sort_values("part")["totals"]
-            totals = np.concatenate([_values(x, np.int64) for x in parted])
-            _, place = np.unique(found, return_inverse=True)
-            _, same, own = np.unique(place * len(docs) + owner[last], return_inverse=True, return_counts=True)
-            elsewhere = np.zeros(len(owner), np.int64)
-            elsewhere[last] = totals[place] - own[same]
-            seen = elsewhere > 0
-            logs[seen] = np.log(elsewhere[seen] / context[seen] * BACKOFF ** (order - n))
-            level[seen] = n
-            context = np.concatenate([[0], elsewhere[:-1]])
-        size = len(docs)
-        return pd.DataFrame(
-            {
-                "doc_id": docs["doc_id"],
-                "words": np.bincount(owner, minlength=size),
-                "logs": np.bincount(owner, logs, size),
-                "single": np.bincount(owner, level < 2, size).astype(np.int64),
-                "unseen": np.bincount(owner, level < 1, size).astype(np.int64),
-            }
-        )
-
-    sent = blocks.groupBy("block").applyInPandas(send, "block int, n int, part int, grams binary, counts binary")
-    totals = sent.groupBy("n", "part").applyInPandas(total, "block int, n int, part int, totals binary")
+    text = F.coalesce("text", F.lit(""))
+    texts = materialise(
+        documents.select(F.xxhash64(text).alias("id"), text.alias("text"))
+        .groupBy("id")
+        .agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
+        .withColumn("words", F.regexp_count("text", F.lit(WORD)).cast("long")),
+        "distinct-texts",
+    )
+    grams = explode_ngrams(texts, order)
+    counts = materialise(
+        grams.groupBy("gram")
+        .agg(F.sum("copies").alias("total"), F.max("own").alias("most"))
+        .where("total > most")  # the others occur in one document only
+        .select("gram", "total"),
+        "ngram-counts",
+    )
+    # One shuffle by text serves all three steps below.
+    found = (
+        grams.join(counts, "gram")
+        .select("id", "start", "n", (F.col("total") - F.col("own")).alias("elsewhere"))
+        .repartition("id")
+    )
+    # The same n-gram without its last word starts at the same place.
+    context = F.lag("elsewhere", 1, 1).over(Window.partitionBy("id", "start").orderBy("n"))
+    penalty = (order - F.col("n")) * math.log(BACKOFF)
+    longest = (
+        found.withColumn("log", F.log(F.col("elsewhere") / context) + penalty)
+        .groupBy("id", (F.col("start") + F.col("n")).alias("end"))
+        .agg(F.max(F.struct("n", "log")).alias("best"))
+    )
+    sums = longest.groupBy("id").agg(
+        F.sum("best.log").alias("logs"), F.count("*").alias("seen"), F.count_if(F.col("best.n") == 1).alias("single")
+    )
+    corpus_words = texts.agg(F.sum(F.col("words") * F.col("copies"))).first()[0] or 0
+    # Single words are scored against the size of the rest of the corpus.
+    rest = F.log(F.greatest(F.lit(corpus_words) - F.col("words"), F.lit(1)))
+    unseen = F.col("words") - F.col("seen")
+    log_score = F.col("logs") - F.col("single") * rest + unseen * (math.log(0.5 * BACKOFF ** (order - 1)) - rest)
     scored = materialise(
-        blocks.groupBy("block")
-        .cogroup(totals.groupBy("block"))
-        .applyInPandas(score, "doc_id string, words long, logs double, single long, unseen long"),
+        texts.select("id", "words")
+        .join(sums, "id", "left")
+        .fillna(0, ["logs", "seen", "single"])
+        .select("id", "words", log_score.alias("log_score"), unseen.alias("unseen")),
         "backoff-scores",
     )
-    # Single words are scored against the size of the rest of the corpus, known only now.
-    corpus_words = scored.agg(F.sum("words")).first()[0] or 0
-    rest = F.greatest(F.lit(corpus_words) - F.col("words"), F.lit(1))
-    log_score = F.col("logs") - F.col("single") * F.log(rest)
-    return scored.select(
-        F.col("doc_id").cast("long"),
-        "words",
-        log_score.alias("log_score"),
-        F.when(F.col("words") > 0, log_score / F.col("words")).alias("mean_log_score"),
-        "unseen",
+    mean = F.when(F.col("words") > 0, F.col("log_score") / F.col("words")).alias("mean_log_score")
+    return (
+        documents.select("doc_id", F.xxhash64(text).alias("id"))
+        .join(scored, "id")
+        .select("doc_id", "words", "log_score", mean, "unseen")
     )

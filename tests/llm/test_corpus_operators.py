@@ -290,7 +290,7 @@ def test_packing_places_every_token_once(spark, odd_documents):
 def test_backoff_scores_against_counting(spark, odd_documents):
     rng = random.Random(4)
     texts = [" ".join(rng.choice("abcdef") for _ in range(rng.randint(0, 25))) for _ in range(40)] + ["zz a b", None]
-    found = backoff_scores.score_documents(documents(spark, texts), block_chars=200).orderBy("doc_id").collect()
+    found = backoff_scores.score_documents(documents(spark, texts)).orderBy("doc_id").collect()
     grams = [Counter(tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for w in ((t or "").split() for t in texts)]
     total = sum(grams, Counter())
     words = sum(len((t or "").split()) for t in texts)
