@@ -20,7 +20,8 @@ THRESHOLD = 0.8
 #: Word pairs that tell a notice from other text; a template is looked for around the first that it has.
 ANCHORS = [
     "apache license", "mit license", "hereby granted", "redistribution and", "general public", "cc by",
-    "creative commons", "cc0 1",
+    "creative commons", "cc0 1", "mozilla public", "boost software", "eclipse public", "unencumbered software",
+    "license identifier",
 ]
 GAP = "[^A-Za-z0-9]+"
 PARTS = "array<struct<dice: double, order: int, license: string, notice: string>>"
@@ -32,9 +33,12 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def anchor_of(text: str) -> str | None:
-    """The first anchor among the word pairs of a template."""
-    return next((a for a in ANCHORS if a in word_pairs(text)), None)
+def anchor_of(text: str) -> str:
+    """The first anchor among the word pairs of a template, or else its longest word pair."""
+    pairs = word_pairs(text)
+    if not pairs:
+        raise ValueError(f"A licence template needs at least two words: {text!r}")
+    return next((a for a in ANCHORS if a in pairs), max(pairs, key=len))
 
 
 def window(text: str, anchor: str) -> str:
@@ -65,9 +69,10 @@ def scan_licenses(
     word pair are compared, as many as the template has; ``notice`` is then that
     part. A line that is near enough by itself is also reported within its paragraph.
     Documents without a notice have no row, nor have null and empty texts.
-    Repeated rows give repeated notices.
+    Repeated rows give repeated notices. A template of fewer than two words is an error.
     """
     pairs = [(name, word_pairs(text)) for name, text in templates]
+    anchors = list(dict.fromkeys(anchor_of(text) for _, text in templates))
     lines = F.split("text", r"\R")
     paragraphs = F.filter(F.split("text", r"\R\s*\R"), lambda p: p.rlike(r"\S\s*\R\s*\S"))
     normal = lambda text: F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
@@ -80,7 +85,7 @@ def scan_licenses(
         near = F.size(own).between(size * shares, size / shares)
         return F.when(near, 2 * F.size(shared) / (F.size(own) + size))
 
-    typical = "(?i)" + "|".join(a.replace(" ", GAP) for a in ANCHORS)
+    typical = "(?i)" + "|".join(a.replace(" ", GAP) for a in anchors)
     passages = (
         documents.select("doc_id", F.posexplode(F.concat(lines, paragraphs)).alias("passage", "notice"))
         .withColumn("words", pinned(F.split(normal("notice"), " ")))
@@ -116,7 +121,7 @@ def scan_licenses(
     # A part within one line belongs to that line and not to its paragraph.
     several = F.col("notice").rlike(r"\R")
     inner = F.filter(
-        F.concat(*map(parts, ANCHORS)), lambda p: (p.dice >= threshold) & (~several | p.notice.rlike(r"\R"))
+        F.concat(*map(parts, anchors)), lambda p: (p.dice >= threshold) & (~several | p.notice.rlike(r"\R"))
     )
     whole = F.array(F.struct("best.dice", "best.order", "best.license", "notice")).cast(PARTS)
     return (

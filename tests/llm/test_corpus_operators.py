@@ -174,7 +174,33 @@ def test_license_notices_within_other_words(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [
         (0, "CC-BY-4.0"), (1, "MIT"), (2, "MIT"), (3, "CC-BY-4.0"), (3, "CC-BY-NC-4.0")
     ]
-    assert all(license_scan.anchor_of(text) for _, text in license_scan.TEMPLATES)
+
+
+def test_notices_of_common_licences(spark):
+    notices = {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.",
+        "CC-BY-3.0": "Text is licensed under CC BY 3.0.",
+        "CC-BY-SA-3.0": "Licensed under CC BY-SA 3.0",
+        "BSD-3-Clause": "# SPDX-License-Identifier: BSD-3-Clause",
+        "GPL-2.0-only": "/* SPDX-License-Identifier: GPL-2.0-only */",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        **{name: text for name, text in license_scan.TEMPLATES if name in ("GPL", "LGPL", "AGPL", "EPL-2.0", "ISC", "BSD")},
+    }
+    around = [" ".join([*prose(50, 80), text, *prose(51, 80)]) for text in notices.values()]
+    found = license_scan.scan_licenses(documents(spark, [*notices.values(), *around])).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == dict(enumerate([*notices, *notices])) and len(found) == 2 * len(notices)
+
+
+def test_templates_of_the_caller_are_found_within_other_words(spark):
+    own = [("House", "Only members of the archive may copy this page.")]
+    text = " ".join([*prose(52, 50), own[0][1], *prose(53, 50)])
+    found = license_scan.scan_licenses(documents(spark, [text, "members of the archive"]), own).collect()
+    assert [(r["doc_id"], r["license"], r["dice"]) for r in found] == [(0, "House", 1.0)]
+    with pytest.raises(ValueError, match="two words"):
+        license_scan.scan_licenses(documents(spark, [text]), [("x", "word")])
 
 
 def test_shuffle_keeps_every_row_once(spark, odd_documents):
