@@ -85,6 +85,8 @@ def scan_licenses(
         near = F.size(own).between(size * shares, size / shares)
         return F.when(near, 2 * F.size(shared) / (F.size(own) + size))
 
+    # A passage near any template shares at least this part of its own pairs with it.
+    known = F.size(F.filter("pairs", lambda p: p.isin(sorted({pair for _, own in pairs for pair in own}))))
     typical = "(?i)" + "|".join(a.replace(" ", GAP) for a in anchors)
     passages = (
         documents.select("doc_id", F.posexplode(F.concat(lines, paragraphs)).alias("passage", "notice"))
@@ -93,7 +95,8 @@ def scan_licenses(
         .where(F.size("words") > smallest)
         .withColumn("pairs", pinned(neighbours(F.col("words"))))
         .withColumn("typical", F.col("notice").rlike(typical))
-        .where(F.size("pairs").between(smallest, largest) | F.col("typical"))
+        .withColumn("near", pinned(F.size("pairs").between(smallest, largest) & (known >= F.size("pairs") * shares - 1e-9)))
+        .where("near or typical")
     )
     scores = [
         F.struct(dice(F.col("pairs"), own).alias("dice"), F.lit(-k).alias("order"), F.lit(name).alias("license"))
@@ -125,7 +128,7 @@ def scan_licenses(
     )
     whole = F.array(F.struct("best.dice", "best.order", "best.license", "notice")).cast(PARTS)
     return (
-        passages.withColumn("best", pinned(F.array_max(F.array(*scores))))
+        passages.withColumn("best", pinned(F.when(F.col("near"), F.array_max(F.array(*scores)))))
         .withColumn("found", pinned(F.when(F.col("best.dice") >= threshold, whole).when(F.col("typical"), inner)))
         .select("doc_id", "passage", F.explode("found").alias("found"))
         .select("doc_id", "passage", "found.license", "found.dice", "found.notice")
