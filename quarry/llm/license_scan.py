@@ -87,14 +87,14 @@ def scan_licenses(
 
     # A passage near any template shares at least this part of its own pairs with it.
     known = F.size(F.filter("pairs", lambda p: p.isin(sorted({pair for _, own in pairs for pair in own}))))
-    typical = "(?i)" + "|".join(a.replace(" ", GAP) for a in anchors)
+    typical = F.exists("pairs", lambda p: p.isin(anchors))
     passages = (
         documents.select("doc_id", F.posexplode(F.concat(lines, paragraphs)).alias("passage", "notice"))
         .withColumn("words", pinned(F.split(normal("notice"), " ")))
         # Pairs may repeat, so only the lower bound holds for a count of words.
         .where(F.size("words") > smallest)
         .withColumn("pairs", pinned(neighbours(F.col("words"))))
-        .withColumn("typical", F.col("notice").rlike(typical))
+        .withColumn("typical", typical)
         .withColumn("near", pinned(F.size("pairs").between(smallest, largest) & (known >= F.size("pairs") * shares - 1e-9)))
         .where("near or typical")
     )
@@ -118,7 +118,7 @@ def scan_licenses(
                 near.append(F.struct(score.alias("dice"), F.lit(-k).alias("order"), F.lit(name).alias("license"), text.alias("notice")))
             return F.array_max(F.array(*near))
 
-        present = F.col("notice").rlike("(?i)" + anchor.replace(" ", GAP))
+        present = F.array_contains("pairs", anchor)
         return F.when(present, F.transform(F.arrays_zip(*found), nearest).cast(PARTS)).otherwise(F.array().cast(PARTS))
 
     # A part within one line belongs to that line and not to its paragraph.
