@@ -7,11 +7,12 @@ then trailing flags.  Large responses are split into chunks joined with
 ``].concat([...], ...)`` or chained ``.concat([...])`` calls.
 
 Everything here works inside one row: the body is lexed with a single
-``regexp_extract_all``; a fold over the few structural lexemes (brackets,
-parentheses, ``concat``) assigns every scalar to the list that owns it after
-the chunks are flattened; the root list's items are then split into stream,
-string table and tail.  No response is ever spread over rows, so decoding
-needs no shuffle.
+``regexp_extract_all``, which takes a run of numbers or of strings as one
+lexeme; a fold over the few structural lexemes (brackets, parentheses,
+``concat``) assigns every run to the list that owns it after the chunks are
+flattened; the root list's items are then split into stream, string table and
+tail, and only there into single values.  No response is ever spread over rows,
+so decoding needs no shuffle.
 
 The decoded value of a response is a struct:
 
@@ -29,22 +30,24 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import pinned, strip_ws
 
-# Lexemes of a response body, in priority order: double- and single-quoted
-# strings, numbers, brackets and parentheses, words, and any other visible
-# character (which makes the body malformed).  Commas and dots separate.
+STRING = r'"(?:[^"\\]|\\.)*+"' + r"|'(?:[^'\\]|\\.)*+'"
+NUMBER = r"[+-]?(?:0[xX][0-9a-fA-F]+|(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
+BETWEEN = r"[\s,]+"
+# Lexemes of a response body, in priority order: runs of double- or
+# single-quoted strings, runs of numbers, brackets and parentheses, words, and
+# any other visible character (which makes the body malformed).  Commas and dots
+# separate.  Possessive repeats keep long runs off the matcher's call stack.
 LEXEME = (
-    r'"(?:[^"\\]|\\.)*+"'
-    r"|'(?:[^'\\]|\\.)*+'"
-    r"|[+-]?(?:0[xX][0-9a-fA-F]+|(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
+    rf"(?:{STRING})(?:{BETWEEN}(?:{STRING}))*+"
+    rf"|(?>{NUMBER})(?:{BETWEEN}(?>{NUMBER}))*+"
     r"|[\[\](){}]"
     r"|[A-Za-z_$][\w$]*"
     r"|[^\s,.]"
 )
-INT_LEXEME = r"^[+-]?(?:\d+|0[xX][0-9a-fA-F]+)$"
-FLOAT_LEXEME = r"^[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|Infinity|NaN)$"
+NUMBER_START = r"^[+-]?\.?\d"
 
 # Type-signature cells of a string table: a dotted class name and a checksum.
-TYPE_SIGNATURE = r"(?:[A-Za-z_$][\w$]*\.)+[\w$]+;?/"
+TYPE_SIGNATURE = r"[A-Za-z_$][\w$]*+\.[\w$]++;?/"
 LONG_CELL = 80
 
 TOKEN_TYPE = "struct<pos:int,kind:string,i:bigint,d:double,s:string>"
@@ -54,16 +57,16 @@ JSON_STRING_OPTIONS = {
     "allowUnquotedControlChars": "true",
 }
 
-SCALARS = ("s", "i", "f", "b", "z")
+SCALARS = ("s", "n", "f", "b", "z")
 
 
 def _code(x: Column) -> Column:
     """One-letter code of a lexeme."""
     return (
         F.when(x.startswith('"') | x.startswith("'"), F.lit("s"))
-        .when(x.rlike(INT_LEXEME), F.lit("i"))
-        .when(x.rlike(FLOAT_LEXEME), F.lit("f"))
         .when(x.isin("[", "]", "(", ")"), x)
+        .when(x.rlike(NUMBER_START), F.lit("n"))
+        .when(x.isin("Infinity", "NaN"), F.lit("f"))
         .when(x == "concat", F.lit("c"))
         .when(x.isin("true", "false"), F.lit("b"))
         .when(x == "null", F.lit("z"))
@@ -81,19 +84,24 @@ def decode_string_literal(lexeme: Column) -> Column:
     return F.when(~lexeme.contains("\\"), inner).otherwise(parsed)
 
 
+def _strings(run: Column) -> Column:
+    """Texts of the quoted strings in a run."""
+    return F.transform(F.regexp_extract_all(run, F.lit(STRING), 0), decode_string_literal)
+
+
+def _is_hex(x: Column) -> Column:
+    return x.contains("x") | x.contains("X")
+
+
+def _is_float(x: Column) -> Column:
+    """Whether a number has a dot or an exponent."""
+    return x.contains(".") | ((x.contains("e") | x.contains("E")) & ~_is_hex(x))
+
+
 def _int_value(x: Column) -> Column:
-    hexa = F.lower(x).rlike(r"^[+-]?0x")
     sign = F.when(x.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
     hex_val = F.conv(F.regexp_replace(F.lower(x), r"^[+-]?0x", ""), 16, 10).try_cast("bigint") * sign
-    return F.when(hexa, hex_val).otherwise(x.try_cast("bigint"))
-
-
-def _float_value(x: Column) -> Column:
-    return (
-        F.when(x.endswith("Infinity"), F.when(x.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .when(x == "NaN", F.lit(float("nan")))
-        .otherwise(x.try_cast("double"))
-    )
+    return F.when(_is_hex(x), hex_val).otherwise(x.try_cast("bigint"))
 
 
 def _structure(lex: Column, codes: Column) -> Column:
@@ -198,35 +206,50 @@ def _owner_per_lexeme(n: Column, st: Column) -> Column:
     ).otherwise(F.array_repeat(F.lit(-2), n))
 
 
-def _cell_score(s: Column, type_signature: str) -> Column:
-    hit = (
-        s.startswith("http://")
-        | s.startswith("https://")
-        | s.rlike(type_signature)
-        | (F.length(s) > LONG_CELL)
+def _is_table_cell(s: Column, type_signature: str) -> Column:
+    return (F.length(s) > LONG_CELL) | s.startswith("http://") | s.startswith("https://") | s.rlike(type_signature)
+
+
+def _value(kind: str | Column, i: Column | None = None, d: Column | None = None, s: Column | None = None) -> Column:
+    def typed(x: Column | None, name: str) -> Column:
+        return (F.lit(None) if x is None else x).cast(name)
+
+    return F.struct(
+        (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
+        typed(i, "bigint").alias("i"),
+        typed(d, "double").alias("d"),
+        typed(s, "string").alias("s"),
     )
-    return F.when(hit, 1).otherwise(0)
 
 
-def _as_token(e: Column, pos: Column) -> Column:
+def _number(x: Column) -> Column:
+    return F.when(_is_float(x), _value("float", d=x.try_cast("double"))).otherwise(_value("int", i=_int_value(x)))
+
+
+def _values(e: Column) -> Column:
+    """The values of one item: those of a run, or a single word or list."""
     c, x = e["c"], e["x"]
-    kind = (
-        F.when(c == "i", "int")
-        .when(c == "f", "float")
-        .when(c == "s", "string")
-        .when(c == "b", "bool")
-        .when(c == "z", "null")
-        .otherwise("list")
+    return (
+        F.when(c == "n", F.transform(F.split(x, BETWEEN), _number))
+        .when(c == "s", F.transform(_strings(x), lambda s: _value("string", s=s)))
+        .when(c == "f", F.array(_value("float", d=x.try_cast("double"))))
+        .when(c == "b", F.array(_value("bool", i=F.when(x == "true", 1).otherwise(0), s=x)))
+        .when(c == "z", F.array(_value("null")))
+        .otherwise(F.array(_value("list")))
     )
-    ival = F.when(c == "i", _int_value(x)).when(c == "b", F.when(x == "true", 1).otherwise(0).cast("bigint"))
-    dval = F.when(c == "f", _float_value(x)).when(c == "i", _int_value(x).cast("double"))
-    sval = F.when(c == "s", decode_string_literal(x)).when(c == "b", x)
-    return F.struct(
-        pos.cast("int").alias("pos"),
-        kind.alias("kind"),
-        ival.cast("bigint").alias("i"),
-        dval.cast("double").alias("d"),
-        sval.cast("string").alias("s"),
+
+
+def _tokens(items: Column) -> Column:
+    """All values of the items, numbered in order."""
+    return F.transform(
+        F.flatten(F.transform(items, _values)),
+        lambda v, k: F.struct(
+            k.alias("pos"),
+            v["kind"].alias("kind"),
+            v["i"].alias("i"),
+            F.when(v["kind"] == "int", v["i"].cast("double")).otherwise(v["d"]).alias("d"),
+            v["s"].alias("s"),
+        ),
     )
 
 
@@ -239,17 +262,15 @@ def _opens_list(e: Column) -> Column:
     return (e["c"] == "[") & (e["o"] == e["j"])
 
 
-def _scored_candidate(c: Column, type_signature: str) -> Column:
-    strings = F.transform(c["cells"], lambda x: decode_string_literal(x["x"]))
-    all_str = ~c["nested"] & (F.size(c["cells"]) >= 2) & F.forall(c["cells"], lambda x: x["c"] == "s")
-    return F.struct(c["j"].alias("j"), all_str.alias("all_str"), strings.alias("strings"))
+def _scored_candidate(c: Column) -> Column:
+    all_str = ~c["nested"] & F.forall(c["cells"], lambda x: x["c"] == "s")
+    strings = F.when(all_str, F.flatten(F.transform(c["cells"], lambda x: _strings(x["x"]))))
+    return F.struct(c["j"].alias("j"), strings.alias("strings"))
 
 
 def _with_score(c: Column, type_signature: str) -> Column:
-    score = F.aggregate(
-        F.transform(c["strings"], lambda s: _cell_score(s, type_signature)), F.lit(0), lambda a, b: a + b
-    )
-    return F.struct(c["j"].alias("j"), c["all_str"].alias("all_str"), c["strings"].alias("strings"), score.alias("score"))
+    score = F.size(F.filter(c["strings"], lambda s: _is_table_cell(s, type_signature)))
+    return F.struct(c["j"].alias("j"), c["strings"].alias("strings"), score.alias("score"))
 
 
 def _stage(d: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -264,11 +285,11 @@ def decode(
     Each step is its own projection, so later steps refer to earlier results
     by name instead of repeating their expressions.
     """
-    d = df.withColumn("_t", strip_ws(F.coalesce(F.col(body), F.lit(""))))
+    d = _stage(df, "_t", strip_ws(F.coalesce(F.col(body), F.lit(""))))
     payload = F.when(F.col("_t").startswith("//OK"), strip_ws(F.substring("_t", 5, 1 << 30))).otherwise(F.col("_t"))
     d = _stage(d, "_lex", F.regexp_extract_all(payload, F.lit(LEXEME), 0))
-    d = d.withColumn("_codes", F.transform("_lex", _code))
-    d = d.withColumn("_st", _structure(F.col("_lex"), F.col("_codes")))
+    d = _stage(d, "_codes", F.transform("_lex", _code))
+    d = _stage(d, "_st", _structure(F.col("_lex"), F.col("_codes")))
     d = _stage(d, "_own", _owner_per_lexeme(F.size("_lex"), F.col("_st")))
     own = F.col("_own")
     codes = F.col("_codes")
@@ -286,11 +307,11 @@ def decode(
     )
     root = F.col("_st.root")
     info = F.col("_info")
-    d = d.withColumn("_items", F.filter(info, lambda e: (_is_scalar(e) & (e["o"] == root)) | (_opens_list(e) & (e["po"] == root)))
+    d = _stage(d, "_items", F.filter(info, lambda e: (_is_scalar(e) & (e["o"] == root)) | (_opens_list(e) & (e["po"] == root)))
     )
-    d = d.withColumn("_bad", F.col("_st.err") | F.exists(info, lambda e: (e["c"] == "x") | (_is_scalar(e) & (e["o"] == -2)))
+    d = _stage(d, "_bad", F.col("_st.err") | F.exists(info, lambda e: (e["c"] == "x") | (_is_scalar(e) & (e["o"] == -2)))
     )
-    d = d.withColumn("_cands",
+    d = _stage(d, "_cands",
         F.transform(
             F.filter("_items", lambda e: e["c"] == "["),
             lambda e: F.struct(
@@ -300,13 +321,13 @@ def decode(
             ),
         ),
     )
-    d = d.withColumn("_cands", F.transform("_cands", lambda c: _scored_candidate(c, type_signature)))
-    d = d.withColumn("_cands", F.transform("_cands", lambda c: _with_score(c, type_signature)))
+    d = _stage(d, "_cands", F.transform("_cands", lambda c: _scored_candidate(c)))
+    d = _stage(d, "_cands", F.transform("_cands", lambda c: _with_score(c, type_signature)))
     qualified = F.filter(
         "_cands",
-        lambda c: c["all_str"] & ((c["score"] >= 2) | ((F.size(c["strings"]) >= 5) & (c["score"] >= 1))),
+        lambda c: (F.size(c["strings"]) >= 2) & ((c["score"] >= 2) | ((F.size(c["strings"]) >= 5) & (c["score"] >= 1))),
     )
-    d = d.withColumn("_best",
+    d = _stage(d, "_best",
         F.aggregate(
             qualified,
             F.struct(F.lit(-1).alias("j"), F.lit(-1).alias("score"), F.array().cast("array<string>").alias("strings")),
@@ -317,7 +338,7 @@ def decode(
         ),
     )
     items = F.col("_items")
-    d = d.withColumn("_tat", F.array_position(F.transform(items, lambda e: e["j"]), F.col("_best.j")))
+    d = _stage(d, "_tat", F.array_position(F.transform(items, lambda e: e["j"]), F.col("_best.j")))
     tat = F.col("_tat")
     n_items = F.size(items)
     stream = F.when(tat > 0, F.slice(items, 1, F.greatest(tat - 1, F.lit(0)))).otherwise(items)
@@ -329,9 +350,9 @@ def decode(
         out,
         F.struct(
             F.when(is_ex, F.lit("exception")).when(F.col("_bad"), F.lit("malformed")).alias("error"),
-            F.when(ok, F.transform(stream, lambda e, k: _as_token(e, k))).alias("tokens"),
+            F.when(ok, _tokens(stream)).alias("tokens"),
             F.when(ok, F.col("_best.strings")).alias("table"),
-            F.when(ok, F.transform(tail, lambda e, k: _as_token(e, k))).alias("tail"),
+            F.when(ok, _tokens(tail)).alias("tail"),
         ),
     )
     return d.drop("_t", "_lex", "_codes", "_st", "_own", "_info", "_items", "_bad", "_cands", "_best", "_tat")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from quarry.functions import gwt
 from quarry.operators import decode as D
 from quarry.operators import parts as P
 
@@ -55,3 +58,16 @@ def test_part_from_segment(spark):
     assert p.vendors == ["Yugarhar Enterprises"] and p.vendor_count == 1
     assert p.location == "Puducherry"
     assert (p.price_last_purchase, p.price_market, p.purchase_qty) == (517.88, 561.0, 561)
+
+
+def test_runs_of_values_are_single_lexemes(spark):
+    """A long response has as many lexemes as lists and words, not as values."""
+    numbers = ",".join(f"{k},{k}.5" for k in range(5000))
+    names = ",".join(f'"java.Type{k}/1"' for k in range(3000))
+    rows = spark.createDataFrame([(f"//OK[{numbers},[{names}],0,7]",)], "body string")
+    lexemes = rows.select(F.regexp_extract_all(F.substring("body", 5, 1 << 30), F.lit(gwt.LEXEME), 0).alias("x")).first().x
+    assert len(lexemes) == 7
+    decoded = gwt.decode(rows).first().decoded
+    assert [(t.pos, t.kind, t.i, t.d) for t in decoded.tokens[-2:]] == [(9998, "int", 4999, 4999.0), (9999, "float", None, 4999.5)]
+    assert len(decoded.tokens) == 10000 and len(decoded.table) == 3000
+    assert [t.i for t in decoded.tail] == [0, 7]
