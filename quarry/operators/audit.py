@@ -10,8 +10,6 @@ per record.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -255,18 +253,25 @@ def pattern_gap(dictionary: DataFrame, parts: DataFrame) -> DataFrame:
 
     Over every string-table entry (trimmed): strict and broad matches, broad
     minus strict, strict names missing from the extracted parts, and broad
-    but not strict names missing from them.  One row per set and name.
+    but not strict names missing from them.  One row per set and name.  Both
+    inputs are read once, since each may be a whole decode.
     """
-    names = dictionary.select(strip_ws(F.col("value")).alias("name")).distinct()
-    strict = names.where(F.col("name").rlike(DISPLAY_NAME_RE))
-    broad = names.where(F.col("name").rlike(BROAD_NAME_RE))
-    extracted = parts.select(F.col("display_name").alias("name")).distinct()
-    loose = broad.join(strict, "name", "left_anti")
+    name = F.col("name")
+    strict, broad = name.rlike(DISPLAY_NAME_RE), name.rlike(BROAD_NAME_RE)
+    listed = dictionary.select(strip_ws(F.col("value")).alias("name"), F.lit(False).alias("extracted")).where(strict | broad)
+    seen = (
+        listed.union(parts.select("display_name", F.lit(True)))
+        .groupBy("name")
+        .agg(F.max("extracted").alias("extracted"), F.min("extracted").alias("only_extracted"))
+        .where(~F.col("only_extracted"))
+    )
+    missing = ~F.col("extracted")
     sets = {
         "strict": strict,
         "broad": broad,
-        "broad_not_strict": loose,
-        "strict_not_extracted": strict.join(extracted, "name", "left_anti"),
-        "broad_not_strict_not_extracted": loose.join(extracted, "name", "left_anti"),
+        "broad_not_strict": broad & ~strict,
+        "strict_not_extracted": strict & missing,
+        "broad_not_strict_not_extracted": broad & ~strict & missing,
     }
-    return reduce(DataFrame.union, [df.select(F.lit(label).alias("set"), "name") for label, df in sets.items()])
+    labels = F.array_compact(F.array(*[F.when(holds, F.lit(label)) for label, holds in sets.items()]))
+    return seen.select(F.explode(labels).alias("set"), "name")

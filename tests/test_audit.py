@@ -110,3 +110,18 @@ def test_catalogue_check_states(spark):
         ("pipes (nos) 2 parts", 2, 2, 2, 0, "complete"),
         ("rods 3 parts", 3, 0, 2, 1, "partial"),
     ]
+
+
+def test_pattern_gap_reads_each_input_once(spark):
+    # Made-up names, written for this test.
+    values = [" Dorlo(MI787).492 ", "Dorlo(MI787).492", "Dorlo(X).1", "Brand().7", "plain", None]
+    dictionary = spark.createDataFrame([(v,) for v in values], "value string")
+    parts = spark.createDataFrame([("Dorlo(MI787).492",), ("Other(Y).2",), (None,)], "display_name string")
+    gap = A.pattern_gap(dictionary, parts)
+    assert gap._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    found = {(r["set"], r["name"]) for r in gap.collect()}
+    assert {n for s, n in found if s == "strict"} == {"Dorlo(MI787).492", "Dorlo(X).1"}
+    assert {n for s, n in found if s == "broad_not_strict"} == {"Brand().7"}
+    assert {n for s, n in found if s == "strict_not_extracted"} == {"Dorlo(X).1"}
+    assert {n for s, n in found if s == "broad_not_strict_not_extracted"} == {"Brand().7"}
+    assert gap.count() == len(found)
