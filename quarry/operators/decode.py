@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import gwt
-from quarry.functions.classify import DISPLAY_NAME_RE, classify, classify_by, is_circuit
+from quarry.functions.classify import classify, classify_by, is_circuit, is_display_name
 from quarry.functions.rpc import DETAIL_METHOD, LIST_METHOD
 from quarry.functions.text import pinned, strip_ws
 
@@ -86,35 +86,31 @@ def with_classes(responses: DataFrame, profile: str | Column) -> DataFrame:
     circuit string (``cs``).  Every table entry is tested once; tokens look
     their entry up by index."""
     d = responses.withColumn("classes", pinned(F.transform("table", lambda s: _classify(s, profile))))
+    classes = F.col("classes")
     d = d.withColumn(
-        "flags",
+        "entries",
         pinned(
             F.transform(
                 "table",
-                lambda s: F.struct(
-                    strip_ws(s).rlike(DISPLAY_NAME_RE).alias("nm"), is_circuit(s).alias("cs")
+                lambda s, k: F.struct(
+                    s.alias("ref"), F.get(classes, k).alias("cls"), is_display_name(s).alias("nm"), is_circuit(s).alias("cs")
                 ),
             )
         ),
     )
-    table, classes, flags = F.col("table"), F.col("classes"), F.col("flags")
+    entries = F.col("entries")
+    own = ("pos", "kind", "i", "d", "s")
+    no_entry = (F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(False), F.lit(False))
+
+    def resolved(t: Column, *entry: Column) -> Column:
+        return F.struct(*[t[c].alias(c) for c in own], *[e.alias(c) for c, e in zip(("ref", "cls", "nm", "cs"), entry)])
 
     def resolve(t: Column) -> Column:
-        ref = ref_of(t, table)
-        k = (t["i"] - 1).cast("int")
-        return F.struct(
-            t["pos"].alias("pos"),
-            t["kind"].alias("kind"),
-            t["i"].alias("i"),
-            t["d"].alias("d"),
-            t["s"].alias("s"),
-            ref.alias("ref"),
-            F.when(ref.isNotNull(), F.get(classes, k)).alias("cls"),
-            F.coalesce(F.when(ref.isNotNull(), F.get(flags, k)["nm"]), F.lit(False)).alias("nm"),
-            F.coalesce(F.when(ref.isNotNull(), F.get(flags, k)["cs"]), F.lit(False)).alias("cs"),
-        )
+        e = F.get(entries, (t["i"] - 1).cast("int"))
+        refers = (t["kind"] == "int") & (t["i"] >= 1) & (t["i"] <= F.size(entries))
+        return F.when(refers, resolved(t, e["ref"], e["cls"], e["nm"], e["cs"])).otherwise(resolved(t, *no_entry))
 
-    return d.withColumn("resolved", pinned(F.transform("tokens", resolve))).drop("flags")
+    return d.withColumn("resolved", pinned(F.transform("tokens", resolve))).drop("entries")
 
 
 def resolve_token_rows(responses: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import rpc
-from quarry.functions.classify import DISPLAY_NAME_RE
-from quarry.functions.text import pinned, strip_ws
+from quarry.functions.classify import is_display_name
+from quarry.functions.text import pinned
 from quarry.operators import captures as C
 from quarry.operators import catalogue as K
 from quarry.operators import decode as D
@@ -87,7 +87,7 @@ def part_counts(responses: DataFrame) -> DataFrame:
     Equals the number of part segments, without building them.
     """
     named = F.filter(
-        F.transform("table", lambda s, k: F.when(strip_ws(s).rlike(DISPLAY_NAME_RE), (k + 1).cast("bigint"))),
+        F.transform("table", lambda s, k: F.when(is_display_name(s), (k + 1).cast("bigint"))),
         lambda k: k.isNotNull(),
     )
     used = F.transform(F.filter("tokens", lambda t: t["kind"] == "int"), lambda t: t["i"])
