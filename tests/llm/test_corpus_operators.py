@@ -289,6 +289,17 @@ def test_similar_texts_meet_inside_a_group_of_others(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {k: partners.get(k, k) for k in range(150)}
 
 
+def test_similar_texts_that_share_only_a_common_passage_meet(spark):
+    """Every fifth word outside the passage differs, so no other run of five words is left in common."""
+    passage = prose(800, 50)
+    texts = [" ".join(passage + prose(900 + k, 100)) for k in range(200)]
+    partners = {90 + k: 40 + k for k in range(10)}
+    for second, first in partners.items():
+        texts[second] = " ".join("new" if k >= 50 and k % 5 == 2 else w for k, w in enumerate(texts[first].split()))
+    found = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {k: partners.get(k, k) for k in range(200)}
+
+
 def test_token_table_equals_the_tokenizer(odd_documents):
     with open(queries.default_tokenizer(), encoding="utf-8") as file:
         table = tokens.WordTokens(file.read())
