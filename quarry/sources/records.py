@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import strip_ws
+from quarry.functions.text import pinned, strip_ws
 
 LAYOUTS = ("lines", "documents", "bundle")
 BUNDLE_RECORDS = 1 << 13
+STRICT_JSON = {"allowNonNumericNumbers": "false"}
 
 # Typed columns of the parts table, by kind; other keys go to ``extras``.
 PART_TEXT = ("brand", "model", "display_name", "location", "created_by")
@@ -88,13 +89,11 @@ def scan_bundles(spark: SparkSession, paths: list[str]) -> DataFrame:
     doc = raw.select(
         "source_file",
         F.xxhash64("value").alias("doc"),
-        F.from_json("value", "struct<parts:array<string>>").alias("d"),
-        F.get_json_object("value", "$.parts").alias("_p"),
+        pinned(F.from_json("value", "struct<parts:array<string>>", STRICT_JSON)["parts"]).alias("parts"),
+    )
+    return doc.select("source_file", "doc", F.posexplode("parts").alias("seq", "record")).where(
+        strip_ws(F.col("record")).startswith("{")
     )
-    ok = doc.where(F.col("d.parts").isNotNull() & F.col("_p").startswith("["))
-    return ok.select(
-        "source_file", "doc", F.posexplode("d.parts").alias("seq", "record")
-    ).where(strip_ws(F.col("record")).startswith("{"))
 
 
 def document_totals(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions.ranking import number_sorted
+from quarry.functions.text import strip_ws
 from quarry.operators.audit import reconcile_counts
 from quarry.sources import records as R
 
@@ -73,3 +75,25 @@ def test_rows_are_numbered_in_order(spark):
     out = tempfile.mkdtemp(prefix="quarry-records-test-")
     rows = number_sorted(spark.range(1000).selectExpr("999 - id AS v").repartition(7), ["v"], f"{out}/sorted", "n").collect()
     assert sorted((r.v, r.n) for r in rows) == [(k, k + 1) for k in range(1000)]
+
+
+def parses(df, kind):
+    """How often the plan of ``df`` parses JSON text into ``kind``."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count(f"from_json({kind}")
+
+
+def test_documents_are_parsed_once(spark, tmp_path):
+    # Made-up documents; the last two are broken on purpose.
+    (tmp_path / "b.json").write_text('{"total":2,"parts":[{"id":" a "},"\\u00a0{",{"id":"","brand":"B"}]}\n{"parts":{"id":"x"}}\n{"parts":[NaN,{}]}\n')
+    records = R.scan_bundles(spark, [str(tmp_path)])
+    assert [tuple(r) for r in records.select("seq", "record").orderBy("seq").collect()] == [
+        (0, '{"id":" a "}'), (1, "\u00a0{"), (2, '{"id":"","brand":"B"}'),
+    ]
+    assert parses(records, "StructField(parts") == 1
+
+
+def test_white_space_of_any_kind_is_trimmed(spark):
+    spaces = [chr(c) for c in range(0x10000) if chr(c).isspace()]
+    rows = spark.createDataFrame([(f"{s}a{s}b{s}{s}", f"a{s}b") for s in spaces] + [("\u200ba\u200b", "\u200ba\u200b")], "text string, expected string")
+    assert rows.where(strip_ws(F.col("text")) != F.col("expected")).count() == 0
+    assert "regexp" not in rows.select(strip_ws(F.col("text")))._jdf.queryExecution().optimizedPlan().toString()
