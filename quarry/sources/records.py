@@ -146,7 +146,7 @@ def conform_records(
     ``entity_ref``; every other key lands in ``extras`` as JSON text
     (keys starting with '_' are dropped when ``drop_private``).
     """
-    m = F.from_json(F.col("record"), "map<string,string>")
+    m = pinned(F.from_json(F.col("record"), "map<string,string>"))
     r = records.select("source_file", m.alias("m"))
     mapped = {"id", *text, *doubles, *ints, *lists, *dicts}
 

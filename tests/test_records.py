@@ -82,14 +82,17 @@ def parses(df, kind):
     return df._jdf.queryExecution().optimizedPlan().toString().count(f"from_json({kind}")
 
 
-def test_documents_are_parsed_once(spark, tmp_path):
+def test_documents_and_records_are_parsed_once(spark, tmp_path):
     # Made-up documents; the last two are broken on purpose.
     (tmp_path / "b.json").write_text('{"total":2,"parts":[{"id":" a "},"\\u00a0{",{"id":"","brand":"B"}]}\n{"parts":{"id":"x"}}\n{"parts":[NaN,{}]}\n')
     records = R.scan_bundles(spark, [str(tmp_path)])
     assert [tuple(r) for r in records.select("seq", "record").orderBy("seq").collect()] == [
         (0, '{"id":" a "}'), (1, "\u00a0{"), (2, '{"id":"","brand":"B"}'),
     ]
+    typed = R.conform_records(records)
+    assert {(r.entity_ref, r.brand) for r in typed.collect()} == {("a", None), (None, "B"), (None, None)}
     assert parses(records, "StructField(parts") == 1
+    assert parses(typed, "MapType(StringType,StringType,true), record") == 1
 
 
 def test_white_space_of_any_kind_is_trimmed(spark):
