@@ -350,7 +350,8 @@ def load_table(spark: SparkSession, base: str) -> DataFrame:
     import ids keep rising and every row is stamped."""
     out = work_dir(spark, "parts-table")
     parts_catalogue_job(spark, base, f"{out}/job")
-    typed = R.conform_records(R.scan_bundles(spark, [f"{out}/job/bundles"]))
+    R.conform_records(R.scan_bundles(spark, [f"{out}/job/bundles"])).write.parquet(f"{out}/typed")
+    typed = spark.read.parquet(f"{out}/typed")
     target = f"{out}/table"
     R.load_table(spark, typed, target, "create")
     return R.load_table(spark, typed, target, "append")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from quarry.functions.ranking import number_sorted
 from quarry.functions.text import strip_ws
 from quarry.operators.audit import reconcile_counts
+from quarry.plans import parts
 from quarry.sources import records as R
+from quarry.sources.tables import SCHEMAS
 
 
 def _parts(spark):
@@ -100,3 +102,21 @@ def test_white_space_of_any_kind_is_trimmed(spark):
     rows = spark.createDataFrame([(f"{s}a{s}b{s}{s}", f"a{s}b") for s in spaces] + [("\u200ba\u200b", "\u200ba\u200b")], "text string, expected string")
     assert rows.where(strip_ws(F.col("text")) != F.col("expected")).count() == 0
     assert "regexp" not in rows.select(strip_ws(F.col("text")))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_conformed_once_for_both_loads(spark, tmp_path, monkeypatch):
+    # A made-up response with one part.
+    body = '//OK[1,["Bolt(M2).8","http://i/a","java.util.ArrayList/1"],0,7]'
+    tables = {"captures": [("b", "s", None, body)], "capture_catalog": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    loaded, load = [], R.load_table
+
+    def watched(session, df, *args):
+        loaded.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return load(session, df, *args)
+
+    monkeypatch.setattr(R, "load_table", watched)
+    table = parts.load_table(spark, str(tmp_path)).collect()
+    assert [r.entity_ref for r in table] == ["M2.8", "M2.8"] and len({r.import_id for r in table}) == 2
+    assert len(loaded) == 2 and not any("from_json" in plan for plan in loaded)
