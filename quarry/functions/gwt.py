@@ -28,9 +28,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import pinned, strip_ws
+from quarry.functions.text import WS_CHARS, pinned, strip_ws
 
-STRING = r'"(?:[^"\\]|\\.)*+"' + r"|'(?:[^'\\]|\\.)*+'"
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"' + r"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"
 NUMBER = r"[+-]?(?:0[xX][0-9a-fA-F]+|(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
 BETWEEN = r"[\s,]+"
 # Lexemes of a response body, in priority order: runs of double- or
@@ -47,7 +47,8 @@ LEXEME = (
 NUMBER_START = r"^[+-]?\.?\d"
 
 # Type-signature cells of a string table: a dotted class name and a checksum.
-TYPE_SIGNATURE = r"[A-Za-z_$][\w$]*+\.[\w$]++;?/"
+# Only the end of the package name is matched, so that long words are read once.
+TYPE_SIGNATURE = r"[A-Za-z_$]\d*+\.[\w$]++;?/"
 LONG_CELL = 80
 
 TOKEN_TYPE = "struct<pos:int,kind:string,i:bigint,d:double,s:string>"
@@ -101,23 +102,26 @@ def _is_float(x: Column) -> Column:
 def _int_value(x: Column) -> Column:
     sign = F.when(x.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
     hex_val = F.conv(F.regexp_replace(F.lower(x), r"^[+-]?0x", ""), 16, 10).try_cast("bigint") * sign
-    return F.when(_is_hex(x), hex_val).otherwise(x.try_cast("bigint"))
+    return F.coalesce(x.try_cast("bigint"), F.when(_is_hex(x), hex_val))
 
 
-def _structure(lex: Column, codes: Column) -> Column:
+def _events(codes: Column) -> Column:
+    """The structural lexemes: their index ``i`` and code ``c``."""
+    return F.filter(
+        F.transform(codes, lambda c, i: F.struct(i.alias("i"), c.alias("c"))),
+        lambda e: e["c"].isin("[", "]", "(", ")", "c"),
+    )
+
+
+def _structure(codes: Column, events: Column) -> Column:
     """Fold over structural lexemes: owner list of each run of lexemes.
 
-    Returns struct(err, root, events array<struct<i,c>>, owners array<int>),
-    where ``owners[k]`` is the list that owns the lexemes after event ``k``
+    Returns struct(err, root, owners array<int>), where ``owners[k]`` is the list that owns the lexemes before event ``k``
     (-2 outside any list).  A list is identified by the lexeme index of its
     opening bracket; concat argument lists and bare concat arguments belong to
     the list being extended.  A later argument that holds only strings is the
     string table and stays a list of its own.
     """
-    events = F.filter(
-        F.transform(codes, lambda c, i: F.struct(i.alias("i"), c.alias("c"))),
-        lambda e: e["c"].isin("[", "]", "(", ")", "c"),
-    )
     frame_t = "struct<k:string,id:int>"
     init = F.struct(
         F.array().cast(f"array<{frame_t}>").alias("stack"),
@@ -169,8 +173,7 @@ def _structure(lex: Column, codes: Column) -> Column:
         new_lcp = F.when(c.isin("]", ")"), i).otherwise(lcp)
         new_cp = F.when(c == "c", i).otherwise(cp)
         new_root = F.when((c == "[") & (root < 0), i).otherwise(root)
-        new_top = F.get(new_stack, F.size(new_stack) - 1)
-        owner = F.coalesce(new_top["id"], F.lit(-2))
+        owner = F.coalesce(top["id"], F.lit(-2))
         return F.struct(
             new_stack.alias("stack"),
             new_lc.cast("int").alias("lc"),
@@ -181,23 +184,22 @@ def _structure(lex: Column, codes: Column) -> Column:
             F.array_append(acc["owners"], owner.cast("int")).alias("owners"),
         )
 
-    folded = F.aggregate(events, init, step)
-    return F.struct(
-        (folded["err"] | (F.size(folded["stack"]) > 0) | (folded["root"] < 0)).alias("err"),
-        folded["root"].alias("root"),
-        events.alias("events"),
-        folded["owners"].alias("owners"),
-    )
+    def result(acc: Column) -> Column:
+        err = acc["err"] | (F.size(acc["stack"]) > 0) | (acc["root"] < 0)
+        return F.struct(err.alias("err"), acc["root"].alias("root"), acc["owners"].alias("owners"))
+
+    # Built by the fold itself: fields taken from its result would each run the whole fold.
+    return F.aggregate(events, init, step, result)
 
 
-def _owner_per_lexeme(n: Column, st: Column) -> Column:
-    events, owners = st["events"], st["owners"]
+def _owner_per_lexeme(n: Column, events: Column, owners: Column) -> Column:
+    """The list that owns each lexeme. After the last event of a well-formed body no list is open."""
     m = F.size(events)
     first = F.get(events, 0)["i"]
     runs = F.transform(
         F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0))),
         lambda k: F.array_repeat(
-            F.get(owners, k),
+            F.coalesce(F.get(owners, k + 1), F.lit(-2)),
             F.coalesce(F.get(events, k + 1)["i"], n) - F.get(events, k)["i"],
         ),
     )
@@ -247,7 +249,7 @@ def _tokens(items: Column) -> Column:
             k.alias("pos"),
             v["kind"].alias("kind"),
             v["i"].alias("i"),
-            F.when(v["kind"] == "int", v["i"].cast("double")).otherwise(v["d"]).alias("d"),
+            F.coalesce(v["d"], F.when(v["kind"] == "int", v["i"].cast("double"))).alias("d"),
             v["s"].alias("s"),
         ),
     )
@@ -286,11 +288,12 @@ def decode(
     by name instead of repeating their expressions.
     """
     d = _stage(df, "_t", strip_ws(F.coalesce(F.col(body), F.lit(""))))
-    payload = F.when(F.col("_t").startswith("//OK"), strip_ws(F.substring("_t", 5, 1 << 30))).otherwise(F.col("_t"))
+    payload = F.when(F.col("_t").startswith("//OK"), F.ltrim(F.substring("_t", 5, 1 << 30), F.lit(WS_CHARS))).otherwise(F.col("_t"))
     d = _stage(d, "_lex", F.regexp_extract_all(payload, F.lit(LEXEME), 0))
     d = _stage(d, "_codes", F.transform("_lex", _code))
-    d = _stage(d, "_st", _structure(F.col("_lex"), F.col("_codes")))
-    d = _stage(d, "_own", _owner_per_lexeme(F.size("_lex"), F.col("_st")))
+    d = _stage(d, "_events", _events(F.col("_codes")))
+    d = _stage(d, "_st", _structure(F.col("_codes"), F.col("_events")))
+    d = _stage(d, "_own", _owner_per_lexeme(F.size("_lex"), F.col("_events"), F.col("_st.owners")))
     own = F.col("_own")
     codes = F.col("_codes")
     d = _stage(d, "_info",
@@ -355,4 +358,4 @@ def decode(
             F.when(ok, _tokens(tail)).alias("tail"),
         ),
     )
-    return d.drop("_t", "_lex", "_codes", "_st", "_own", "_info", "_items", "_bad", "_cands", "_best", "_tat")
+    return d.drop("_t", "_lex", "_codes", "_events", "_st", "_own", "_info", "_items", "_bad", "_cands", "_best", "_tat")

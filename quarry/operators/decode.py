@@ -10,6 +10,8 @@ arrays for ad-hoc use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,36 +83,25 @@ def _classify(s: Column, profile: str | Column) -> Column:
 
 
 def with_classes(responses: DataFrame, profile: str | Column) -> DataFrame:
-    """Add ``classes`` (per table entry) and ``resolved`` tokens carrying
-    ``ref``, its class ``cls`` and whether it names a part (``nm``) or is a
-    circuit string (``cs``).  Every table entry is tested once; tokens look
-    their entry up by index."""
-    d = responses.withColumn("classes", pinned(F.transform("table", lambda s: _classify(s, profile))))
-    classes = F.col("classes")
-    d = d.withColumn(
-        "entries",
-        pinned(
-            F.transform(
-                "table",
-                lambda s, k: F.struct(
-                    s.alias("ref"), F.get(classes, k).alias("cls"), is_display_name(s).alias("nm"), is_circuit(s).alias("cs")
-                ),
-            )
+    """Add ``classes`` (per table entry) and ``resolved`` tokens, each with the
+    ``entry`` it refers to: its text ``ref``, its class ``cls`` and whether it
+    names a part (``nm``) or is a circuit string (``cs``).  Every table entry is
+    tested once; tokens look their entry up by index."""
+    tested = F.transform(
+        "table",
+        lambda s: F.struct(
+            s.alias("ref"), _classify(s, profile).alias("cls"), is_display_name(s).alias("nm"), is_circuit(s).alias("cs")
         ),
     )
+    d = responses.withColumn("entries", pinned(tested))
     entries = F.col("entries")
-    own = ("pos", "kind", "i", "d", "s")
-    no_entry = (F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(False), F.lit(False))
-
-    def resolved(t: Column, *entry: Column) -> Column:
-        return F.struct(*[t[c].alias(c) for c in own], *[e.alias(c) for c, e in zip(("ref", "cls", "nm", "cs"), entry)])
 
     def resolve(t: Column) -> Column:
-        e = F.get(entries, (t["i"] - 1).cast("int"))
         refers = (t["kind"] == "int") & (t["i"] >= 1) & (t["i"] <= F.size(entries))
-        return F.when(refers, resolved(t, e["ref"], e["cls"], e["nm"], e["cs"])).otherwise(resolved(t, *no_entry))
+        entry = F.when(refers, F.get(entries, (t["i"] - 1).cast("int")))
+        return F.struct(*[t[c].alias(c) for c in ("pos", "kind", "i", "d", "s")], entry.alias("entry"))
 
-    return d.withColumn("resolved", pinned(F.transform("tokens", resolve))).drop("entries")
+    return d.withColumn("classes", entries["cls"]).withColumn("resolved", pinned(F.transform("tokens", resolve))).drop("entries")
 
 
 def resolve_token_rows(responses: DataFrame) -> DataFrame:
@@ -148,19 +139,19 @@ def classify_dictionary_rows(responses: DataFrame, profile: str | Column) -> Dat
 # ------------------------------------------------------------------ anchors
 
 
-def _first_hits(d: DataFrame, flag: str, key: str, out: str) -> DataFrame:
+def _first_hits(d: DataFrame, flag: str, key: Callable[[Column], Column], out: str) -> DataFrame:
     """Add ``out``: the first resolved token per distinct ``key`` among tokens
-    whose ``flag`` is set, in stream order, as array<struct<pos, key, name>>.
+    whose entry has ``flag`` set, in stream order, as array<struct<pos, key, name>>.
 
     Hits are sorted by (key, position) so that the first of each key is the
     one whose predecessor has another key: O(n log n) per response.
     """
-    d = d.withColumn("_hits", pinned(F.filter("resolved", lambda t: t[flag])))
+    d = d.withColumn("_hits", pinned(F.filter("resolved", lambda t: t["entry"][flag])))
     d = d.withColumn(
         "_by_key",
         pinned(
-            F.array_sort(
-                F.transform("_hits", lambda t, k: F.struct(t[key].cast("string").alias("key"), k.alias("k")))
+            F.sort_array(
+                F.transform("_hits", lambda t, k: F.struct(key(t).cast("string").alias("key"), k.alias("k")))
             )
         ),
     )
@@ -168,7 +159,7 @@ def _first_hits(d: DataFrame, flag: str, key: str, out: str) -> DataFrame:
     d = d.withColumn(
         "_firsts",
         pinned(
-            F.array_sort(
+            F.sort_array(
                 F.filter(
                     F.transform(
                         by_key,
@@ -188,9 +179,9 @@ def _first_hits(d: DataFrame, flag: str, key: str, out: str) -> DataFrame:
                 "_firsts",
                 lambda k: F.struct(
                     F.get(hits, k)["pos"].alias("pos"),
-                    F.get(hits, k)[key].cast("string").alias("key"),
-                    strip_ws(F.get(hits, k)["ref"]).alias("name"),
-                    F.get(hits, k)["ref"].alias("raw"),
+                    key(F.get(hits, k)).cast("string").alias("key"),
+                    strip_ws(F.get(hits, k)["entry"]["ref"]).alias("name"),
+                    F.get(hits, k)["entry"]["ref"].alias("raw"),
                 ),
             )
         ),
@@ -201,13 +192,13 @@ def _first_hits(d: DataFrame, flag: str, key: str, out: str) -> DataFrame:
 def with_name_anchors(d: DataFrame, out: str = "anchors") -> DataFrame:
     """First reference per response to each display name, keyed by the
     untrimmed table text; ``name`` is the trimmed text."""
-    return _first_hits(d, "nm", "ref", out)
+    return _first_hits(d, "nm", lambda t: t["entry"]["ref"], out)
 
 
 def with_circuit_anchors(d: DataFrame, out: str = "anchors") -> DataFrame:
     """First reference per response to each circuit string, keyed by its
     table index; ``name`` is the trimmed circuit text."""
-    return _first_hits(d, "cs", "i", out)
+    return _first_hits(d, "cs", lambda t: t["i"], out)
 
 
 def segments(resolved: Column, anchors: Column, look_back: int = 0) -> Column:
@@ -241,7 +232,7 @@ def exploded_segments(d: DataFrame, segs: Column, keep: list[str]) -> DataFrame:
 def numbers(tokens: Column) -> Column:
     """Numeric tokens that are not string references, as doubles in order."""
     return F.transform(
-        F.filter(tokens, lambda t: t["kind"].isin("int", "float") & t["ref"].isNull()), lambda t: t["d"]
+        F.filter(tokens, lambda t: t["kind"].isin("int", "float") & t["entry"]["ref"].isNull()), lambda t: t["d"]
     )
 
 

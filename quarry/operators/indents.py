@@ -104,7 +104,7 @@ def indent_segments(responses: DataFrame, look_back: int = LOOK_BACK, fallback:
 
 
 def _refs(tokens: Column, cls: str) -> Column:
-    return F.transform(F.filter(tokens, lambda t: t["cls"] == cls), lambda t: t["ref"])
+    return F.transform(F.filter(tokens, lambda t: t["entry"]["cls"] == cls), lambda t: t["entry"]["ref"])
 
 
 def indent_attributes(tokens: Column) -> Column:
@@ -131,7 +131,7 @@ def indent_attributes(tokens: Column) -> Column:
 def amounts(tokens: Column, n_table: Column) -> Column:
     """Unlabelled numbers of a segment: over 1 and not equal to a whole
     number in 1..n_table (which would read as a table reference)."""
-    nums = F.filter(tokens, lambda t: t["kind"].isin("int", "float") & t["ref"].isNull())
+    nums = F.filter(tokens, lambda t: t["kind"].isin("int", "float") & t["entry"]["ref"].isNull())
     vals = F.transform(nums, lambda t: t["d"])
     return F.filter(vals, lambda v: (v > 1.0) & ~((v == F.floor(v)) & (v >= 1) & (v <= n_table)))
 

@@ -30,7 +30,7 @@ PART_COLUMNS = (
 
 
 def _refs_of(tokens: Column, cls: str) -> Column:
-    return F.transform(F.filter(tokens, lambda t: t["cls"] == cls), lambda t: t["ref"])
+    return F.transform(F.filter(tokens, lambda t: t["entry"]["cls"] == cls), lambda t: t["entry"]["ref"])
 
 
 def part_attributes(tokens: Column) -> Column:
@@ -63,7 +63,7 @@ def purchase_quantity(tokens: Column) -> Column:
         & (F.get(tokens, j)["kind"] == "float")
         & (F.get(tokens, j)["d"] > PRICE_FLOOR)
         & F.get(tokens, j + 1)["kind"].isin("int", "float")
-        & F.get(tokens, j + 1)["ref"].isNull()
+        & F.get(tokens, j + 1)["entry"]["ref"].isNull()
         & (F.get(tokens, j + 1)["d"] == 0.0)
         & (F.get(tokens, j + 2)["kind"] == "float")
         & (F.get(tokens, j + 2)["d"] > 0)

@@ -52,7 +52,7 @@ def assign_overlapping_segments(spark: SparkSession, base: str) -> DataFrame:
     five tokens before each anchor up to the next, so segments overlap."""
     segs = I.indent_segments(_detail_responses(spark, base))
     return segs.select("batch", "stem", "seq", F.col("pos").alias("anchor_pos"), F.explode("tokens").alias("t")).select(
-        "batch", "stem", "seq", "anchor_pos", "t.pos", "t.kind", "t.i", "t.d", "t.s", "t.ref", "t.cls"
+        "batch", "stem", "seq", "anchor_pos", "t.pos", "t.kind", "t.i", "t.d", "t.s", "t.entry.ref", "t.entry.cls"
     )
 
 

@@ -113,7 +113,7 @@ def find_anchors(spark: SparkSession, base: str) -> DataFrame:
 
 def _segment_tokens(segs: DataFrame) -> DataFrame:
     return segs.select("batch", "stem", "seq", F.col("pos").alias("anchor_pos"), F.explode("tokens").alias("t")).select(
-        "batch", "stem", "seq", "anchor_pos", "t.pos", "t.kind", "t.i", "t.d", "t.s", "t.ref", "t.cls"
+        "batch", "stem", "seq", "anchor_pos", "t.pos", "t.kind", "t.i", "t.d", "t.s", "t.entry.ref", "t.entry.cls"
     )
 
 

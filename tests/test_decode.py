@@ -71,3 +71,26 @@ def test_runs_of_values_are_single_lexemes(spark):
     assert [(t.pos, t.kind, t.i, t.d) for t in decoded.tokens[-2:]] == [(9998, "int", 4999, 4999.0), (9999, "float", None, 4999.5)]
     assert len(decoded.tokens) == 10000 and len(decoded.table) == 3000
     assert [t.i for t in decoded.tail] == [0, 7]
+
+
+def test_brackets_are_followed_once_per_response(spark):
+    plan = _decoded(spark, [WHOLE])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 2  # the brackets, and the choice of the string table
+
+
+def test_odd_bodies(spark):
+    # Made-up bodies, some of them broken on purpose for this test.
+    bodies = [
+        None, "//OK", "//OK [1,-0x1F,1e3,true,null] ", "//OK[1].concat([2,[3],'it\\'s'])", "//OK[1]]", "//OK[1](2)",
+        '//OK[0,4,2,["com.a1.B2/7","x.Y/8",""]]', "//OK[99999999999999999999,.5]",
+    ]
+    found = _decoded(spark, bodies).orderBy("stem").collect()
+    assert [r.error for r in found] == ["malformed", "malformed", None, None, "malformed", "malformed", None, None]
+    assert [(t.kind, t.i, t.d, t.s) for t in found[2].tokens] == [
+        ("int", 1, 1.0, None), ("int", -31, -31.0, None), ("float", None, 1000.0, None), ("bool", 1, None, "true"), ("null", None, None, None)
+    ]
+    assert [(t.kind, t.s) for t in found[3].tokens] == [("int", None), ("int", None), ("list", None), ("string", "it's")]
+    assert found[6].table == ["com.a1.B2/7", "x.Y/8", ""]
+    entries = D.with_classes(_decoded(spark, bodies[6:7]), "parts").select(F.transform("resolved", lambda t: t["entry"]["ref"]).alias("refs"))
+    assert entries.first().refs == [None, None, "x.Y/8"]
+    assert [(t.kind, t.i, t.d) for t in found[7].tokens] == [("int", None, None), ("float", None, 0.5)]
